@@ -62,4 +62,54 @@ core_by_currency AS (
         sum(has_dispute) AS dis, sum(gross_processing_revenue) AS rev,
         sum(modelled_fraud_loss) AS fl, sum(modelled_nonfraud_dispute_loss) AS nfl
     FROM enriched_payments GROUP BY currency
+),
+core_by_month AS (
+    SELECT transaction_month, currency,
+        count(*) AS n, sum(approved_flag) AS ok, sum(declined_flag) AS dec,
+        sum(approved_amount) AS vol, count(*) FILTER (WHERE confirmed_fraud = 1) AS fr,
+        sum(has_dispute) AS dis, sum(gross_processing_revenue) AS rev,
+        sum(modelled_fraud_loss) AS fl, sum(modelled_nonfraud_dispute_loss) AS nfl
+    FROM enriched_payments GROUP BY transaction_month, currency
+),
+merchant_sums AS (
+    SELECT merchant_id, merchant_name, industry, merchant_country, merchant_size,
+        merchant_risk_category, currency,
+        count(*) AS n, sum(approved_flag) AS ok, sum(declined_flag) AS dec,
+        sum(approved_amount) AS vol, count(*) FILTER (WHERE confirmed_fraud = 1) AS fr,
+        sum(has_dispute) AS dis, sum(gross_processing_revenue) AS rev,
+        sum(modelled_fraud_loss) AS fl, sum(modelled_nonfraud_dispute_loss) AS nfl,
+        sum(CASE WHEN month(transaction_timestamp) <= 6 THEN approved_amount ELSE 0 END) AS h1,
+        sum(CASE WHEN month(transaction_timestamp) >= 7 THEN approved_amount ELSE 0 END) AS h2
+    FROM enriched_payments
+    GROUP BY merchant_id, merchant_name, industry, merchant_country, merchant_size,
+        merchant_risk_category, currency
+),
+merchant_perf AS (
+    SELECT merchant_id, merchant_name, industry, merchant_country, merchant_size,
+        merchant_risk_category, currency,
+        CAST(n AS BIGINT) AS total_attempts, CAST(ok AS BIGINT) AS approved_payments,
+        CAST(dec AS BIGINT) AS declined_payments,
+        CAST((20000 * CAST(ok AS HUGEINT) + n) // (2 * NULLIF(n, 0)) AS DOUBLE) / 100 AS approval_rate_pct,
+        CAST(vol AS DECIMAL(25,2)) AS approved_volume, CAST(fr AS BIGINT) AS fraud_payments,
+        CAST((20000 * CAST(fr AS HUGEINT) + ok) // (2 * NULLIF(ok, 0)) AS DOUBLE) / 100 AS fraud_rate_pct,
+        CAST(dis AS BIGINT) AS disputed_payments,
+        CAST((20000 * CAST(dis AS HUGEINT) + ok) // (2 * NULLIF(ok, 0)) AS DOUBLE) / 100 AS dispute_rate_pct,
+        CAST(rev AS DECIMAL(25,2)) AS gross_processing_revenue,
+        CAST(fl + nfl AS DECIMAL(25,2)) AS total_losses,
+        CAST(rev - fl - nfl AS DECIMAL(25,2)) AS net_revenue,
+        CAST(h1 AS DECIMAL(25,2)) AS first_half_volume,
+        CAST(h2 AS DECIMAL(25,2)) AS second_half_volume,
+        CAST(sign(CAST((h2 - h1) * 100 AS HUGEINT)) * sign(CAST(h1 * 100 AS HUGEINT))
+             * ((200 * abs(CAST((h2 - h1) * 100 AS HUGEINT) * 100) + abs(CAST(h1 * 100 AS HUGEINT)))
+                // (2 * NULLIF(abs(CAST(h1 * 100 AS HUGEINT)), 0))) AS DOUBLE) / 100
+            AS volume_growth_pct
+    FROM merchant_sums
+),
+flagged_merchants AS (
+    SELECT *,
+        CASE WHEN net_revenue < 0 THEN 'Unprofitable'
+             WHEN fraud_rate_pct >= 2 OR dispute_rate_pct >= 2 THEN 'High Risk'
+             WHEN approval_rate_pct < 85 THEN 'Low Approval'
+             WHEN volume_growth_pct <= -20 THEN 'Declining Volume' END AS investigation_reason
+    FROM merchant_perf
 )
