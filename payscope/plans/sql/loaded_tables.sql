@@ -112,4 +112,43 @@ flagged_merchants AS (
              WHEN approval_rate_pct < 85 THEN 'Low Approval'
              WHEN volume_growth_pct <= -20 THEN 'Declining Volume' END AS investigation_reason
     FROM merchant_perf
+),
+analysis AS (
+    SELECT p.*,
+        m.merchant_name, m.industry, m.merchant_country, m.merchant_size, m.risk_category,
+        m.platform_type, m.reserve_rate, m.expected_monthly_volume,
+        c.customer_country, c.account_created_at, c.customer_segment, c.historical_orders,
+        c.historical_chargebacks, c.email_age_days, c.usual_device_id, c.lifetime_value,
+        d.dispute_id, d.dispute_date, coalesce(d.dispute_reason, 'No Dispute') AS dispute_reason,
+        CAST(coalesce(d.disputed_amount, 0) AS DECIMAL(15,2)) AS disputed_amount,
+        CAST(coalesce(d.dispute_fee, 0) AS DECIMAL(15,2)) AS dispute_fee,
+        coalesce(d.dispute_status, 'No Dispute') AS dispute_status,
+        d.resolution_date, d.recovered_amount, d.net_dispute_loss,
+        strftime(p.transaction_timestamp, '%Y-%m') AS transaction_month,
+        CASE WHEN p.authorisation_status = 'Approved' THEN 1 ELSE 0 END AS approved_flag,
+        CASE WHEN p.authorisation_status = 'Declined' THEN 1 ELSE 0 END AS declined_flag,
+        CASE WHEN d.dispute_id IS NOT NULL THEN 1 ELSE 0 END AS has_dispute,
+        CAST(CASE WHEN p.authorisation_status = 'Approved' THEN p.amount ELSE 0 END AS DECIMAL(15,2))
+            AS approved_amount,
+        CAST(CASE WHEN p.confirmed_fraud = 1 THEN p.amount ELSE 0 END AS DECIMAL(15,2)) AS fraud_amount,
+        CAST(CASE WHEN p.authorisation_status = 'Approved' THEN p.processing_fee ELSE 0 END
+             AS DECIMAL(15,2)) AS gross_processing_revenue
+    FROM keyed_payments p
+    LEFT JOIN loaded_merchants m ON p.merchant_id = m.merchant_id
+    LEFT JOIN loaded_customers c ON p.customer_id = c.customer_id
+    LEFT JOIN keyed_disputes d ON p.payment_id = d.payment_id
+),
+monthly_summary_rows AS (
+    SELECT transaction_month, CAST(count(*) AS BIGINT) AS payment_attempts,
+        CAST(sum(approved_flag) AS BIGINT) AS approved_payments,
+        CAST(sum(declined_flag) AS BIGINT) AS declined_payments,
+        CAST(sum(approved_amount) AS DECIMAL(25,2)) AS approved_volume,
+        CAST(sum(confirmed_fraud) AS BIGINT) AS confirmed_fraud,
+        CAST(sum(fraud_amount) AS DECIMAL(25,2)) AS fraud_amount,
+        CAST(sum(has_dispute) AS BIGINT) AS disputes,
+        CAST(sum(gross_processing_revenue) AS DECIMAL(25,2)) AS gross_processing_revenue,
+        CAST(sum(approved_flag) AS DOUBLE) / NULLIF(count(*), 0) AS approval_rate,
+        CAST(sum(confirmed_fraud) AS DOUBLE) / NULLIF(sum(approved_flag), 0) AS fraud_rate,
+        CAST(sum(has_dispute) AS DOUBLE) / NULLIF(sum(approved_flag), 0) AS dispute_rate
+    FROM analysis GROUP BY transaction_month
 )
