@@ -21,8 +21,9 @@ TABLES = ["merchants", "customers", "payments", "disputes", "dispute_updates",
 def spark():
     session = build_session("local[4]", app_name="payscope-tests",
                             conf={"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="payscope-ckpt-"))
+    configured = session.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="payscope-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -28,7 +28,7 @@ def _norm(value):
         return int(value)
     if isinstance(value, (decimal.Decimal, float)):
         f = float(value)
-        return None if math.isnan(f) else round(f, 6)
+        return None if math.isnan(f) else float(f"{f:.10g}")
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
