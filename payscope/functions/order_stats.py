@@ -50,6 +50,15 @@ def ordered_positions(df: DataFrame, order_by: list[str | Column],
             .drop("_rid", "_part", "_w", "_offset", "_upto"))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL, keeping one copy of each key."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def value_counts_positions(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Distinct ``(groups, value)`` with ``_count``, group size ``_n`` and group-relative ``_before``.
 
@@ -65,7 +74,7 @@ def value_counts_positions(df: DataFrame, groups: list[str], value: str) -> Data
     placed = ordered_positions(counts, [*keys, value], weight="_count")
     stats = placed.groupBy(*keys).agg(F.min("_before").alias("_start"),
                                       F.sum("_count").alias("_n"))
-    placed = placed.join(stats, keys)
+    placed = null_safe_join(placed, stats, keys)
     placed = placed.withColumn("_before", F.col("_before") - F.col("_start")).drop("_start")
     return placed if groups else placed.drop("_g")
 

@@ -151,4 +151,51 @@ monthly_summary_rows AS (
         CAST(sum(confirmed_fraud) AS DOUBLE) / NULLIF(sum(approved_flag), 0) AS fraud_rate,
         CAST(sum(has_dispute) AS DOUBLE) / NULLIF(sum(approved_flag), 0) AS dispute_rate
     FROM analysis GROUP BY transaction_month
+),
+loaded_velocity AS (
+    SELECT a.payment_id,
+        CAST((SELECT count(*) FROM (SELECT DISTINCT payment_id, customer_id, transaction_timestamp
+                                    FROM loaded_payments) b
+              WHERE b.customer_id = a.customer_id
+                AND b.transaction_timestamp >= a.transaction_timestamp - INTERVAL 1 HOUR
+                AND (b.transaction_timestamp < a.transaction_timestamp
+                     OR (b.transaction_timestamp = a.transaction_timestamp
+                         AND b.payment_id <= a.payment_id))) AS INTEGER) AS velocity_1h
+    FROM loaded_payments a
+),
+feature_rows AS (
+    SELECT p.* EXCLUDE (velocity_1h), p.velocity_1h AS stored_velocity_1h,
+        m.industry, m.merchant_country, m.risk_category,
+        c.account_created_at, c.historical_orders, c.historical_chargebacks, c.usual_device_id,
+        CAST(CAST(p.transaction_timestamp AS DATE) - c.account_created_at AS INTEGER) AS account_age_days,
+        CASE WHEN CAST(p.transaction_timestamp AS DATE) - c.account_created_at <= 90
+                  OR c.historical_orders = 0 THEN 1 ELSE 0 END AS new_customer,
+        CASE WHEN p.device_id <> c.usual_device_id THEN 1 ELSE 0 END AS new_device,
+        CASE WHEN p.issuer_country <> m.merchant_country THEN 1 ELSE 0 END AS cross_border,
+        CASE WHEN p.issuer_country <> p.billing_country OR p.ip_country <> p.billing_country
+             THEN 1 ELSE 0 END AS country_mismatch,
+        CASE WHEN p.amount > 0.65 * CASE m.industry WHEN 'Food Delivery' THEN 60 WHEN 'Gaming' THEN 100
+                 WHEN 'Digital Products' THEN 150 WHEN 'Fashion' THEN 200
+                 WHEN 'Subscription Software' THEN 500 WHEN 'Ticketing' THEN 500
+                 WHEN 'Marketplace' THEN 1000 WHEN 'Electronics' THEN 1500 WHEN 'Travel' THEN 2000
+                 ELSE 0 END THEN 1 ELSE 0 END AS high_amount,
+        CASE WHEN m.industry IN ('Gaming', 'Electronics', 'Ticketing', 'Travel', 'Digital Products')
+             THEN 1 ELSE 0 END AS risky_industry,
+        CASE WHEN m.industry IN ('Gaming', 'Electronics', 'Ticketing', 'Travel', 'Digital Products')
+                  AND month(p.transaction_timestamp) = 10 THEN 1 ELSE 0 END AS seasonal_risk,
+        CASE WHEN c.historical_chargebacks > 0 THEN 1 ELSE 0 END AS chargeback_history,
+        v.velocity_1h
+    FROM loaded_payments p
+    JOIN loaded_merchants m ON p.merchant_id = m.merchant_id
+    JOIN loaded_customers c ON p.customer_id = c.customer_id
+    JOIN loaded_velocity v ON p.payment_id = v.payment_id
+),
+scored_rows AS (
+    SELECT *,
+        CAST(LEAST(GREATEST(5 + CASE risk_category WHEN 'Low' THEN 0 WHEN 'Medium' THEN 8
+                                   WHEN 'High' THEN 16 ELSE 0 END
+            + 15 * new_device + 8 * new_customer + 7 * cross_border + 20 * country_mismatch
+            + 18 * CASE WHEN velocity_1h >= 3 THEN 1 ELSE 0 END + 12 * chargeback_history
+            + 8 * high_amount + 5 * risky_industry + 5 * seasonal_risk, 0), 100) AS INTEGER) AS rule_risk_score
+    FROM feature_rows
 )
