@@ -21,12 +21,10 @@ from payscope.functions.rules import (BLOCK_SCORE, INDUSTRY_AMOUNT_CAPS, HIGH_AM
                                       lookup)
 from payscope.sources.star import LoadedTables
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp (no time-zone shift)."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
 def payment_velocity(p: DataFrame, key: str = "customer_id", ts: str = "transaction_timestamp",
