@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,3 +59,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for ``job`` below the shared folder (reruns overwrite it)."""
     return f"{shared_dir(spark)}/payscope/{job}"
+
+
+def folder_key(path: str) -> str:
+    """A short stable key for an input folder, to keep per-input outputs apart."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
