@@ -137,6 +137,29 @@ def assign_dispute_ids(disputes: DataFrame, prefix: str = "D", width: int = 6) -
 STATUS_PRIORITY = {"Lost": 3, "Won": 2, "Pending": 1}
 
 
+UPDATE_COLUMNS = ["dispute_id", "dispute_status", "resolution_date", "recovered_amount",
+                  "updated_at"]
+
+
+def _status_rank():
+    pairs = [x for k, v in STATUS_PRIORITY.items() for x in (F.lit(k), F.lit(v))]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("dispute_status")), F.lit(0))
+
+
+def winning_update_rows(updates: DataFrame) -> DataFrame:
+    """One update row per dispute: the one :func:`latest_updates` would apply.
+
+    The result has the shape of the update table, so winners of earlier
+    batches and new updates can be reduced together again.
+    """
+    best = F.max(F.struct(F.col("updated_at"), _status_rank().alias("rank"),
+                          F.col("recovered_amount"), F.col("dispute_status"),
+                          F.col("resolution_date")))
+    return (updates.select(*UPDATE_COLUMNS).groupBy("dispute_id").agg(best.alias("_u"))
+            .select("dispute_id", "_u.dispute_status", "_u.resolution_date",
+                    "_u.recovered_amount", "_u.updated_at"))
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update per dispute: latest ``updated_at``, then Lost > Won > Pending,
     then the greater recovery.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("payscope.plans.sql", "payscope.operators.sql")
+SQL_PACKAGES = ("payscope.plans.sql", "payscope.operators.sql", "payscope.streaming.sql")
 PRELUDE = ("payscope.plans.sql", "loaded_tables.sql")
 
 
