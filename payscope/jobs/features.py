@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.jobs.common import enriched, loaded
+from payscope.operators.enrich import enriched_payments
+from payscope.plans.model import train_and_score
+from payscope.session import folder_key, job_dir
 from payscope.operators import currency, disputes, features
 from payscope.sources.tables import Tables
 
@@ -95,3 +98,10 @@ def gbp_combined_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_amount_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return currency.approx_amount_quartiles(enriched(spark, tables_dir))
+
+
+def fraud_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the fraud classifier, save it with its held-out AUC, and score Oct-Dec."""
+    lt = loaded(spark, tables_dir)
+    return train_and_score(enriched_payments(lt), features.feature_table(lt),
+                           job_dir(spark, f"fraud_model/{folder_key(tables_dir)}"))
