@@ -37,7 +37,7 @@ def _parent_rule(rows: DataFrame, parent: DataFrame, key: str, rule: str) -> Dat
 
 def create_tables(spark: SparkSession, target_dir: str, database: str = "payscope") -> None:
     """Create the database and the four tables over ``target_dir`` if they are absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target_dir}/_catalog'")
     for name in STAR_TABLES:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
