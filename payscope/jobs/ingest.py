@@ -22,3 +22,18 @@ def ingest_payment_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_files.quarantine_lines(Tables(spark, tables_dir).payment_files)
+
+
+def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the loaded tables as CSV and read them back typed; count differing rows."""
+    from payscope.jobs.common import loaded
+    from payscope.sources.export import round_trip
+    from payscope.sources.loader import typed
+    from payscope.sources.schemas import SCHEMAS
+
+    lt = loaded(spark, tables_dir)
+    tables = {"merchants": lt.merchants, "customers": lt.customers,
+              "payments": lt.payments, "disputes": lt.disputes}
+    tables = {k: typed(v, k) for k, v in tables.items()}
+    return round_trip(tables, job_dir(spark, f"csv_round_trip/{folder_key(tables_dir)}"),
+                      SCHEMAS)

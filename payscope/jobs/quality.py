@@ -115,3 +115,23 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.category_domains(Tables(spark, tables_dir).payments)
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every raw table and of each loaded star-schema table."""
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, tables_dir)
+    lt = loaded(spark, tables_dir)
+    raw = profile.table_row_counts(_all(t)).withColumn("layer", F.lit("raw"))
+    kept = profile.table_row_counts({"merchants": lt.merchants, "customers": lt.customers,
+                                     "payments": lt.payments, "disputes": lt.disputes}) \
+        .withColumn("layer", F.lit("loaded"))
+    return raw.unionByName(kept).select("layer", "table_name", "row_count")
+
+
+def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar rows spanning the first to the last payment day."""
+    from payscope.operators.calendar import payment_calendar
+
+    return payment_calendar(Tables(spark, tables_dir).payments)
