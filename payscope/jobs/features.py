@@ -102,6 +102,6 @@ def approx_amount_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the fraud classifier, save it with its held-out AUC, and score Oct-Dec."""
-    lt = loaded(spark, tables_dir)
+    lt = loaded(spark, tables_dir).materialized()
     return train_and_score(enriched_payments(lt), features.feature_table(lt),
                            job_dir(spark, f"fraud_model/{folder_key(tables_dir)}"))

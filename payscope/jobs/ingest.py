@@ -31,7 +31,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     from payscope.sources.loader import typed
     from payscope.sources.schemas import SCHEMAS
 
-    lt = loaded(spark, tables_dir)
+    lt = loaded(spark, tables_dir).materialized()
     tables = {"merchants": lt.merchants, "customers": lt.customers,
               "payments": lt.payments, "disputes": lt.disputes}
     tables = {k: typed(v, k) for k, v in tables.items()}

@@ -73,6 +73,21 @@ class LoadedTables:
         p = p.join(self.customers.select("customer_id"), "customer_id", "left_semi")
         return p
 
+    def materialized(self) -> "LoadedTables":
+        """The same tables checkpointed to the shared checkpoint folder.
+
+        Jobs that derive several outputs from one load (exports, monitoring,
+        model training) compute the load rules once instead of per output;
+        the checkpoint also cuts the lineage, so a lost executor re-reads the
+        stored rows instead of re-running the rules.
+        """
+        return LoadedTables(
+            merchants=self.merchants.checkpoint(eager=True),
+            customers=self.customers.checkpoint(eager=True),
+            payments_keyed=self.payments_keyed.checkpoint(eager=True),
+            disputes_keyed=self.disputes_keyed.checkpoint(eager=True),
+        )
+
     @property
     def disputes(self) -> DataFrame:
         return self.disputes_keyed.join(self.payments.select("payment_id"), "payment_id",
