@@ -156,3 +156,44 @@ def analysis_table(loaded: LoadedTables) -> DataFrame:
                                     "has_dispute", "approved_amount", "fraud_amount",
                                     "gross_processing_revenue"])
     return df.select(*columns)
+
+
+def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Attach ``columns`` of ``dim`` to ``fact`` by ``key``; NULL where the key is unknown.
+
+    The dimension is reduced to the key and the wanted columns before the
+    join, so only those bytes move.
+    """
+    return fact.join(dim.select(key, *columns), key, "left")
+
+
+def with_processing_fee(p: DataFrame, rate=None, fixed=None) -> DataFrame:
+    """Set ``processing_fee`` to ``round(amount * rate + fixed, 2)`` on every attempt."""
+    from payscope.functions.rules import FEE_FIXED, FEE_RATE, expected_fee
+    return p.withColumn("processing_fee",
+                        expected_fee(F.col("amount"), rate or FEE_RATE, fixed or FEE_FIXED)
+                        .cast("decimal(15,2)"))
+
+
+def with_currency(p: DataFrame, m: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Set ``currency`` from the merchant's country (NULL for a country outside the mapping)."""
+    from payscope.functions.rules import expected_currency
+    rows = lookup(p.drop("currency"), m, "merchant_id", ["merchant_country"])
+    return rows.withColumn("currency", expected_currency(F.col("merchant_country"), mapping)) \
+        .drop("merchant_country")
+
+
+def with_account_age(c: DataFrame, as_of) -> DataFrame:
+    """Add ``account_age_days``: whole days from account creation to ``as_of``."""
+    return c.withColumn("account_age_days",
+                        F.datediff(F.lit(as_of), F.col("account_created_at")))
+
+
+def chronological(p: DataFrame) -> DataFrame:
+    """Payments in timestamp order (ties by id) as range partitions sorted within.
+
+    A range exchange samples the keys and sends each time span to one task,
+    so ordered output is written in parallel without a single-task sort.
+    """
+    return (p.repartitionByRange("transaction_timestamp", "payment_id")
+            .sortWithinPartitions("transaction_timestamp", "payment_id"))

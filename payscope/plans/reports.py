@@ -440,3 +440,34 @@ def signal_lift(e: DataFrame, signals: tuple[str, ...] = SIGNALS) -> DataFrame:
         "signal", F.col("with_").alias("fraud_rate_with_pct"),
         F.col("without_").alias("fraud_rate_without_pct"),
         F.when(F.col("without_") != 0, F.col("with_") / F.col("without_")).alias("lift"))
+
+
+def performance_by(e: DataFrame, dims: list[str], where: Column | None = None,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Any core measure by any dimensions, optionally for a filtered slice.
+
+    The general form behind the fixed reports: for instance approval by
+    ``device_type``, net revenue by ``industry`` and ``currency``, or one
+    month's fraud by merchant. Money is only comparable within a currency,
+    so include ``currency`` in ``dims`` for money measures.
+    """
+    rows = e.filter(where) if where is not None else e
+    out = core_measures(rows, dims)
+    wanted = columns or [*CORE_COLUMNS, "fraud_losses", "nonfraud_dispute_losses",
+                         "total_losses", "net_revenue"]
+    return out.select(*dims, *wanted).orderBy(*dims)
+
+
+def register_views(e: DataFrame, prefix: str = "vw_") -> list[str]:
+    """Register the enriched payments and the monthly and merchant views for ad hoc SQL.
+
+    Re-registering replaces earlier views of the same names.
+    """
+    views = {
+        f"{prefix}payment_enriched": e,
+        f"{prefix}monthly_performance": monthly_performance(e),
+        f"{prefix}merchant_performance": merchant_performance(e),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
