@@ -99,17 +99,18 @@ def enriched_payments(loaded: LoadedTables) -> DataFrame:
     """Loaded payments with merchant, customer and dispute attributes and report columns.
 
     The inner joins to the loaded dimensions are themselves the load rule on
-    unknown merchants and customers, so no separate semi join runs. The
-    merchant's ``risk_category`` is renamed ``merchant_risk_category``.
+    unknown merchants and customers, so no separate semi join runs; they are
+    salted on hot merchants and customers when a dimension is too large to
+    broadcast. The merchant's ``risk_category`` is renamed
+    ``merchant_risk_category``.
     """
     merchants = loaded.merchants.select("merchant_id", *MERCHANT_ATTRIBUTES) \
         .withColumnRenamed("risk_category", "merchant_risk_category")
     customers = loaded.customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
     disputes = loaded.disputes_keyed.select("payment_id", *DISPUTE_COLUMNS)
-    df = (loaded.payments_keyed
-          .join(disputes, "payment_id", "left")
-          .join(merchants, "merchant_id", "inner")
-          .join(customers, "customer_id", "inner"))
+    df = loaded.payments_keyed.join(disputes, "payment_id", "left")
+    df = loaded.join_dimension(df, merchants, "merchant_id", "inner")
+    df = loaded.join_dimension(df, customers, "customer_id", "inner")
     return (df.transform(with_time_keys).transform(with_outcome_flags)
             .transform(with_approved_money).transform(attribute_losses))
 
@@ -144,10 +145,9 @@ def analysis_table(loaded: LoadedTables) -> DataFrame:
     merchants = loaded.merchants.select("merchant_id", *MERCHANT_ATTRIBUTES)
     customers = loaded.customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
     disputes = resolve_date_column(loaded.disputes_keyed).select("payment_id", *DISPUTE_COLUMNS)
-    df = (loaded.payments_keyed
-          .join(disputes, "payment_id", "left")
-          .join(merchants, "merchant_id", "left")
-          .join(customers, "customer_id", "left"))
+    df = loaded.payments_keyed.join(disputes, "payment_id", "left")
+    df = loaded.join_dimension(df, merchants, "merchant_id", "left")
+    df = loaded.join_dimension(df, customers, "customer_id", "left")
     df = (df.withColumn("transaction_month", F.date_format("transaction_timestamp", "yyyy-MM"))
           .transform(with_outcome_flags).transform(with_approved_money)
           .transform(with_fraud_amount).transform(fill_dispute_defaults))

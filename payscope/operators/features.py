@@ -98,7 +98,8 @@ def feature_table(loaded: LoadedTables, caps: dict[str, float] = INDUSTRY_AMOUNT
     c = loaded.customers.select("customer_id", "account_created_at", "historical_orders",
                                 "historical_chargebacks", "usual_device_id")
     pays = loaded.payments_keyed.withColumnRenamed("velocity_1h", "stored_velocity_1h")
-    df = pays.join(m, "merchant_id").join(c, "customer_id")
+    df = loaded.join_dimension(pays, m, "merchant_id")
+    df = loaded.join_dimension(df, c, "customer_id")
     vel = payment_velocity(df.select("payment_id", "customer_id", "transaction_timestamp"))
     df = df.join(vel.select("payment_id", "velocity_1h"), "payment_id")
     return _signals(df, caps, share, risky, months, new_days)

@@ -65,6 +65,20 @@ class LoadedTables:
     customers: DataFrame
     payments_keyed: DataFrame
     disputes_keyed: DataFrame
+    key_source: DataFrame | None = None
+    force_salting: bool = False
+
+    def join_dimension(self, fact: DataFrame, dim: DataFrame, key: str,
+                       how: str = "inner") -> DataFrame:
+        """Join payments-grain rows to a dimension, balanced against hot keys.
+
+        Hot keys are found on ``key_source`` (the raw payments, read for one
+        column), so the load rules are not computed twice.
+        """
+        from payscope.functions.skew import skew_safe_join
+        source = self.key_source if self.key_source is not None else self.payments_keyed
+        return skew_safe_join(fact, dim, key, how, detect_on=source,
+                              force_salting=self.force_salting)
 
     @property
     def payments(self) -> DataFrame:
@@ -86,6 +100,8 @@ class LoadedTables:
             customers=self.customers.checkpoint(eager=True),
             payments_keyed=self.payments_keyed.checkpoint(eager=True),
             disputes_keyed=self.disputes_keyed.checkpoint(eager=True),
+            key_source=self.key_source,
+            force_salting=self.force_salting,
         )
 
     @property
@@ -101,6 +117,7 @@ def load(tables: Tables) -> LoadedTables:
         customers=keyed(tables.customers, "customers"),
         payments_keyed=keyed(tables.payments, "payments"),
         disputes_keyed=keyed(tables.disputes, "disputes"),
+        key_source=tables.payments,
     )
 
 

@@ -141,3 +141,25 @@ def test_reference_sql_on_odd_rows(spark, name):
     expected = con.execute(reference_sql(name))
     assert df.columns == [d[0] for d in expected.description]
     assert_same_rows(df.collect(), expected.fetchall())
+
+
+def test_salted_dimension_joins_change_nothing(spark, sf001):
+    from dataclasses import replace
+
+    from payscope.functions.skew import hot_keys
+    from payscope.operators.enrich import analysis_table, enriched_payments
+    from payscope.plans import reports
+
+    lt = loaded(spark, sf001)
+    salted = replace(lt, force_salting=True)
+    assert "M00000000" in hot_keys(lt.key_source, "merchant_id")
+    plain_e, salted_e = enriched_payments(lt), enriched_payments(salted)
+    plan = salted_e._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    assert_same_rows(reports.merchant_performance(salted_e).collect(),
+                     reports.merchant_performance(plain_e).collect())
+    assert salted_e.count() == plain_e.count()
+    assert_same_rows(analysis_table(salted).collect(), analysis_table(lt).collect())
+    feats = fe.feature_table(salted)
+    assert_same_rows(fe.risk_scoring(feats).collect(),
+                     fe.risk_scoring(fe.feature_table(lt)).collect())
