@@ -49,20 +49,24 @@ def dispute_eligible_payments(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    eligible = disputes.dispute_eligible(Tables(spark, tables_dir).payments)
-    return disputes.amount_outliers(eligible, loaded(spark, tables_dir).merchants)
+    raw = Tables(spark, tables_dir).payments
+    eligible = disputes.dispute_eligible(raw)
+    return disputes.amount_outliers(eligible, loaded(spark, tables_dir).merchants, key_source=raw)
 
 
 def approx_industry_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    eligible = disputes.dispute_eligible(Tables(spark, tables_dir).payments)
-    return disputes.approx_amount_outliers(eligible, loaded(spark, tables_dir).merchants)
+    raw = Tables(spark, tables_dir).payments
+    eligible = disputes.dispute_eligible(raw)
+    return disputes.approx_amount_outliers(eligible, loaded(spark, tables_dir).merchants,
+                                           key_source=raw)
 
 
 def dispute_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     lt = loaded(spark, tables_dir)
-    eligible = disputes.dispute_eligible(Tables(spark, tables_dir).payments)
-    outliers = disputes.amount_outliers(eligible, lt.merchants)
-    return disputes.dispute_propensity(outliers, eligible, lt.customers)
+    raw = Tables(spark, tables_dir).payments
+    eligible = disputes.dispute_eligible(raw)
+    outliers = disputes.amount_outliers(eligible, lt.merchants, key_source=raw)
+    return disputes.dispute_propensity(outliers, eligible, lt.customers, key_source=raw)
 
 
 def chargeback_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:

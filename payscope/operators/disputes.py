@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.order_stats import exact_quantiles, null_safe_join, ordered_positions
 from payscope.functions.rules import clip, flag
+from payscope.functions.skew import skew_safe_join
 
 ELIGIBLE_STATUSES = ("approved", "authorised", "authorized")
 ELIGIBLE_COLUMNS = ["payment_id", "merchant_id", "customer_id", "transaction_timestamp",
@@ -34,34 +35,38 @@ def dispute_eligible(p: DataFrame, statuses: tuple[str, ...] = ELIGIBLE_STATUSES
     return rows
 
 
-def _outlier_rows(eligible: DataFrame, merchants: DataFrame) -> DataFrame:
+def _outlier_rows(eligible: DataFrame, merchants: DataFrame,
+                  key_source: DataFrame | None = None) -> DataFrame:
     rows = (eligible.filter(F.col("amount").isNotNull())
             .select("payment_id", "merchant_id", "amount").distinct())
     industries = merchants.select("merchant_id", "industry")
-    return rows.join(industries, "merchant_id", "left")
+    return skew_safe_join(rows, industries, "merchant_id", "left", detect_on=key_source)
 
 
-def amount_outliers(eligible: DataFrame, merchants: DataFrame, factor: float = 3.0) -> DataFrame:
+def amount_outliers(eligible: DataFrame, merchants: DataFrame, factor: float = 3.0,
+                    key_source: DataFrame | None = None) -> DataFrame:
     """Flag amounts above ``factor`` times the exact median eligible amount of their industry.
 
     Medians come from a global sort of the distinct (industry, amount) counts
     rather than a per-group buffer, so one dominant industry is still split
-    across tasks. A null industry is its own group.
+    across tasks. A null industry is its own group. ``key_source`` (the raw
+    payments) lets hot merchants be found without recomputing ``eligible``.
     """
-    rows = _outlier_rows(eligible, merchants)
+    rows = _outlier_rows(eligible, merchants, key_source)
     medians = exact_quantiles(rows, ["industry"], "amount", {"industry_median": 0.5}) \
         .select("industry", "industry_median")
     return _flag_outliers(null_safe_join(rows, medians, ["industry"], "left"), factor)
 
 
 def approx_amount_outliers(eligible: DataFrame, merchants: DataFrame, factor: float = 3.0,
-                           accuracy: int = 10_000) -> DataFrame:
+                           accuracy: int = 10_000,
+                           key_source: DataFrame | None = None) -> DataFrame:
     """As :func:`amount_outliers` with approximate medians (rank error at most ``n / accuracy``).
 
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
     sketches, so it costs one aggregation pass for any group size.
     """
-    rows = _outlier_rows(eligible, merchants)
+    rows = _outlier_rows(eligible, merchants, key_source)
     medians = rows.groupBy("industry").agg(
         F.percentile_approx("amount", 0.5, accuracy).cast("double").alias("industry_median"))
     return _flag_outliers(null_safe_join(rows, medians, ["industry"], "left"), factor)
@@ -73,12 +78,12 @@ def _flag_outliers(df: DataFrame, factor: float) -> DataFrame:
                      flag(over).alias("amount_outlier"))
 
 
-def dispute_propensity(outliers: DataFrame, eligible: DataFrame,
-                       customers: DataFrame) -> DataFrame:
+def dispute_propensity(outliers: DataFrame, eligible: DataFrame, customers: DataFrame,
+                       key_source: DataFrame | None = None) -> DataFrame:
     """Rule probability that an eligible payment is disputed, clipped to 0-0.80."""
     history = customers.select("customer_id", flag(F.col("historical_chargebacks") > 0)
                                .alias("_cb"))
-    facts = (eligible.join(history, "customer_id", "left")
+    facts = (skew_safe_join(eligible, history, "customer_id", "left", detect_on=key_source)
              .groupBy("payment_id", "merchant_id", "amount")
              .agg(F.max("confirmed_fraud").alias("_fraud"), F.max("is_cross_border").alias("_xb"),
                   F.max(F.coalesce("_cb", F.lit(0))).alias("_cb")))

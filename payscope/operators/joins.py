@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.functions.skew import skew_safe_join
+
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Rows of ``child`` whose ``key`` appears in no ``parent`` row (exact comparison)."""
@@ -24,8 +26,9 @@ def orphan_payments(p: DataFrame, m: DataFrame, c: DataFrame) -> DataFrame:
     """Payments with an unknown merchant or customer, flagging which side is missing."""
     known_m = m.select("merchant_id").distinct().withColumn("_m", F.lit(1))
     known_c = c.select("customer_id").distinct().withColumn("_c", F.lit(1))
-    rows = (p.select("payment_id", "merchant_id", "customer_id")
-            .join(known_m, "merchant_id", "left").join(known_c, "customer_id", "left"))
+    rows = p.select("payment_id", "merchant_id", "customer_id")
+    rows = skew_safe_join(rows, known_m, "merchant_id", "left", detect_on=p)
+    rows = skew_safe_join(rows, known_c, "customer_id", "left", detect_on=p)
     rows = rows.withColumns({
         "unknown_merchant": F.when(F.col("_m").isNull(), 1).otherwise(0),
         "unknown_customer": F.when(F.col("_c").isNull(), 1).otherwise(0),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.measures import count_if
 from payscope.functions.rules import expected_fee
+from payscope.functions.skew import skew_safe_join
 from payscope.sources.schemas import DEFAULT_MAX_LENGTH, MAX_LENGTHS, NULLABLE
 from payscope.sources.star import complete
 
@@ -127,8 +128,9 @@ def validate_payments(p: DataFrame, m: DataFrame, c: DataFrame,
         Window.partitionBy(*p.columns).orderBy(*order)))
     known_m = m.select("merchant_id").distinct().withColumn("_known_m", F.lit(True))
     cust = c.groupBy("customer_id").agg(F.max("account_created_at").alias("_latest_account"))
-    rows = (rows.join(known_m, "merchant_id", "left")
-            .join(cust.withColumn("_known_c", F.lit(True)), "customer_id", "left"))
+    rows = skew_safe_join(rows, known_m, "merchant_id", "left", detect_on=p)
+    rows = skew_safe_join(rows, cust.withColumn("_known_c", F.lit(True)), "customer_id", "left",
+                          detect_on=p)
     ts = F.col("transaction_timestamp")
     status = F.col("authorisation_status")
     card_na = (F.col("card_type") == "Not Applicable") & (F.col("card_network") == "Not Applicable")
@@ -241,8 +243,10 @@ def check_constraints(p: DataFrame, m: DataFrame, c: DataFrame, d: DataFrame) ->
         return pk.unionByName(out).select(F.lit(name).alias("table_name"), "*")
 
     def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-        return (child.select(key).join(parent.select(key).distinct(), key, "left_anti")
-                .agg(F.count(F.lit(1)).cast("long").alias("violations")))
+        rows = child.select(key, F.monotonically_increasing_id().alias("_row"))
+        missing = skew_safe_join(rows, parent.select(key).distinct(), key, "left_anti",
+                                 detect_on=child, salt_by="_row")
+        return missing.agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
     parts = [
         table_rows("merchants", m, "merchant_id", {}),

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.functions.skew import skew_safe_join
 from payscope.sources.schemas import SCHEMAS
 from payscope.sources.star import classify
 from payscope.sources.tables import Tables
@@ -27,9 +28,11 @@ def typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
-def _parent_rule(rows: DataFrame, parent: DataFrame, key: str, rule: str) -> DataFrame:
+def _parent_rule(rows: DataFrame, parent: DataFrame, key: str, rule: str,
+                 key_source: DataFrame) -> DataFrame:
     known = parent.select(key).distinct().withColumn("_known", F.lit(True))
-    out = rows.join(known, key, "left")
+    salt_by = "payment_id" if "payment_id" in rows.columns else key
+    out = skew_safe_join(rows, known, key, "left", detect_on=key_source, salt_by=salt_by)
     new_rule = F.when(F.col("rule").isNull() & F.col("_known").isNull(), F.lit(rule)) \
         .otherwise(F.col("rule"))
     return out.withColumn("rule", new_rule).drop("_known")
@@ -61,10 +64,12 @@ def load_star_schema(tables: Tables, target_dir: str, database: str | None = "pa
     for name in STAR_TABLES:
         rows = classify(typed(tables.table(name), name), name)
         if name == "payments":
-            rows = _parent_rule(rows, kept["merchants"], "merchant_id", "unknown_merchant")
-            rows = _parent_rule(rows, kept["customers"], "customer_id", "unknown_customer")
+            source = tables.payments
+            rows = _parent_rule(rows, kept["merchants"], "merchant_id", "unknown_merchant", source)
+            rows = _parent_rule(rows, kept["customers"], "customer_id", "unknown_customer", source)
         elif name == "disputes":
-            rows = _parent_rule(rows, kept["payments"], "payment_id", "unknown_payment")
+            rows = _parent_rule(rows, kept["payments"], "payment_id", "unknown_payment",
+                                tables.disputes)
         rows = rows.checkpoint(eager=True)
         typed(rows.filter(F.col("rule").isNull()), name).write.mode("overwrite").parquet(
             f"{target_dir}/{name}")

@@ -163,3 +163,19 @@ def test_salted_dimension_joins_change_nothing(spark, sf001):
     feats = fe.feature_table(salted)
     assert_same_rows(fe.risk_scoring(feats).collect(),
                      fe.risk_scoring(fe.feature_table(lt)).collect())
+
+
+def test_salted_lookups_in_checks_change_nothing(spark):
+    from payscope.functions.skew import salted_join
+    from tests.factories import frame
+
+    # made-up payments: one hot merchant and one unknown merchant
+    p = frame(spark, "payments", [dict(payment_id=f"P{i:03d}",
+                                       merchant_id="HOT" if i % 3 else f"M{i % 7}")
+                                  for i in range(120)] + [dict(payment_id="X", merchant_id="NONE")])
+    m = frame(spark, "merchants", [dict(merchant_id="HOT")] +
+              [dict(merchant_id=f"M{i}") for i in range(7)]).select("merchant_id", "industry")
+    for how in ["inner", "left", "left_semi", "left_anti"]:
+        plain = p.join(m, "merchant_id", how)
+        salted = salted_join(p, m, "merchant_id", ["HOT"], how, salts=5)
+        assert_same_rows(salted.select(*plain.columns).collect(), plain.collect())
