@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.operators.features import FEATURE_COLUMNS, with_risk_score
+from payscope.storage import Versions
 
 NUMERIC = ["new_customer", "new_device", "cross_border", "country_mismatch", "high_amount",
            "risky_industry", "seasonal_risk", "chargeback_history", "velocity_1h",
@@ -51,8 +52,9 @@ def fraud_pipeline(reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:
 def train_and_score(e: DataFrame, features: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Fit on approved payments before the cutoff, score those from the cutoff on.
 
-    Saves the fitted pipeline and ``metrics.json`` (held-out area under the ROC
-    curve of the model and of the rule score) under ``model_dir`` when given.
+    Saves the fitted pipeline and its metrics (held-out area under the ROC
+    curve of the model and of the rule score) as a new version under
+    ``model_dir`` when given.
     """
     rows = model_rows(e, features).fillna(0, subset=NUMERIC).checkpoint(eager=True)
     train = rows.filter("is_train")
@@ -62,11 +64,13 @@ def train_and_score(e: DataFrame, features: DataFrame, model_dir: str | None = N
         "payment_id", "label", "rule_risk_score",
         vector_to_array("probability")[1].alias("fraud_probability"))
     if model_dir:
-        model.write().overwrite().save(f"{model_dir}/pipeline")
         metrics = held_out_auc(scored)
         spark = e.sparkSession
-        spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1) \
-            .write.mode("overwrite").text(f"{model_dir}/metrics")
+        report = spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1)
+        Versions(spark, model_dir).write({
+            "pipeline": lambda path: model.write().save(path),
+            "metrics": lambda path: report.write.text(path),
+        })
     return scored.select("payment_id", "fraud_probability")
 
 

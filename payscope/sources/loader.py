@@ -1,7 +1,9 @@
 """Writing the star schema: kept rows as typed Parquet tables, rejected rows quarantined.
 
-A load replaces the previous contents: the fact tables are cleared before the
-dimensions, then dimensions and facts are written in dependency order. Each
+Each load writes a complete new committed version of the four tables and the
+quarantine under the target folder (see ``payscope.storage``); readers take
+the newest version, so a load replaces the previous contents for every reader
+at once, dimensions and facts together, and nothing earlier is deleted. Each
 rejected row is stored with the first load rule it broke, its record kept as
 JSON so that rows of every table fit one quarantine layout. Rerunning on the
 same input writes identical tables.
@@ -18,9 +20,9 @@ from payscope.functions.skew import skew_safe_join
 from payscope.sources.schemas import SCHEMAS
 from payscope.sources.star import classify
 from payscope.sources.tables import Tables
+from payscope.storage import Versions
 
 STAR_TABLES = ("merchants", "customers", "payments", "disputes")
-CLEAR_ORDER = ("disputes", "payments", "customers", "merchants")
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
@@ -38,27 +40,27 @@ def _parent_rule(rows: DataFrame, parent: DataFrame, key: str, rule: str,
     return out.withColumn("rule", new_rule).drop("_known")
 
 
-def create_tables(spark: SparkSession, target_dir: str, database: str = "payscope") -> None:
-    """Create the database and the four tables over ``target_dir`` if they are absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target_dir}/_catalog'")
+def register_tables(spark: SparkSession, folder: str, database: str = "payscope") -> None:
+    """Point the catalog tables ``<database>.<table>`` at the four tables in ``folder``.
+
+    The tables are external (they name a location), so re-pointing them
+    changes catalog entries only, never data.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/_catalog'")
     for name in STAR_TABLES:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
-                  f"LOCATION '{target_dir}/{name}'")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(f"CREATE TABLE {database}.{name} ({ddl}) USING parquet "
+                  f"LOCATION '{folder}/{name}'")
 
 
 def load_star_schema(tables: Tables, target_dir: str, database: str | None = "payscope") -> DataFrame:
     """Apply the load rules, write kept and quarantined rows, and report counts per table.
 
     Returns ``table_name, kept_rows, rejected_rows``, computed from the written
-    tables and the inputs.
+    version and the inputs.
     """
     spark = tables.spark
-    for name in CLEAR_ORDER:
-        spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(
-            f"{target_dir}/{name}")
-    if database:
-        create_tables(spark, target_dir, database)
     kept: dict[str, DataFrame] = {}
     quarantined = []
     for name in STAR_TABLES:
@@ -71,20 +73,20 @@ def load_star_schema(tables: Tables, target_dir: str, database: str | None = "pa
             rows = _parent_rule(rows, kept["payments"], "payment_id", "unknown_payment",
                                 tables.disputes)
         rows = rows.checkpoint(eager=True)
-        typed(rows.filter(F.col("rule").isNull()), name).write.mode("overwrite").parquet(
-            f"{target_dir}/{name}")
-        kept[name] = tables.spark.read.parquet(f"{target_dir}/{name}")
+        kept[name] = typed(rows.filter(F.col("rule").isNull()), name)
         record = F.to_json(F.struct(*[c for c in rows.columns if c != "rule"]))
         quarantined.append(rows.filter(F.col("rule").isNotNull()).select(
             F.lit(name).alias("table_name"), "rule", record.alias("record")))
-    reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(
-        f"{target_dir}/quarantine")
+    versions = Versions(spark, target_dir)
+    folder = versions.write({**kept, "quarantine": reduce(DataFrame.unionByName, quarantined)})
+    if database:
+        register_tables(spark, folder, database)
     parts = []
     for name in STAR_TABLES:
         parts.append(tables.table(name).agg(F.count(F.lit(1)).alias("_in"))
                      .select(F.lit(name).alias("table_name"), "_in",
                              F.lit(None).cast("long").alias("kept_rows")))
-        parts.append(kept[name].agg(F.count(F.lit(1)).alias("kept_rows"))
+        parts.append(spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("kept_rows"))
                      .select(F.lit(name).alias("table_name"),
                              F.lit(None).cast("long").alias("_in"), "kept_rows"))
     counts = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DecimalType, IntegerType, TimestampNTZType
 
-from payscope.session import path_exists
+from payscope.storage import Versions
 from payscope.sources.schemas import PAYMENTS
 
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -132,26 +132,31 @@ def ingest_payment_files(payments: DataFrame, files: DataFrame) -> DataFrame:
     return upsert_payments(payments, latest_valid_lines(files))
 
 
-def upsert_into_table(table_path: str, files: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Upsert the valid lines of ``files`` into the Parquet table at ``table_path``.
+def create_payments_table(table_root: str, payments: DataFrame) -> str:
+    """Store ``payments`` as the first version of a versioned payments table."""
+    return Versions(payments.sparkSession, table_root).write({"payments": payments})
 
-    The merged rows are checkpointed before the table is overwritten, which
-    cuts their lineage from the files being replaced. Bad lines are appended
-    to ``quarantine_path`` (without repeats). Rerunning with the same files
-    leaves the table unchanged.
+
+def upsert_into_table(table_root: str, files: DataFrame,
+                      quarantine_root: str | None = None) -> DataFrame:
+    """Upsert the valid lines of ``files`` into the versioned payments table at ``table_root``.
+
+    The merged rows become a new committed version (earlier versions stay
+    untouched); bad lines not quarantined before are added as a new version
+    of the quarantine. Rerunning with the same files gives the same rows.
     """
     spark = files.sparkSession
-    current = spark.read.parquet(table_path)
-    merged = ingest_payment_files(current, files).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    if quarantine_path:
+    table = Versions(spark, table_root)
+    merged = ingest_payment_files(table.read("payments"), files)
+    table.write({"payments": merged})
+    if quarantine_root:
+        quarantine = Versions(spark, quarantine_root)
         bad = quarantine_lines(files)
-        if path_exists(spark, quarantine_path):
-            earlier = spark.read.parquet(quarantine_path)
+        if quarantine.latest() is not None:
+            earlier = quarantine.read_all("lines", bad.schema)
             bad = bad.join(earlier.select("file_name", "line_no", "received_at"),
                            ["file_name", "line_no", "received_at"], "left_anti")
-            bad = bad.checkpoint(eager=True)
-        bad.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(table_path)
+        quarantine.write({"lines": bad})
+    return table.read("payments")
 
 

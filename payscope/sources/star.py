@@ -149,14 +149,17 @@ def classify(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_loaded(spark, star_dir: str) -> LoadedTables:
-    """The loaded tables as written by the star-schema load under ``star_dir``.
+    """The newest loaded tables written by the star-schema load under ``star_dir``.
 
     The written tables already satisfy the load rules, so reports over them
     read only the columns they use; run the load once and point every report
     here instead of re-applying the rules to the raw tables per report.
     """
+    from payscope.storage import Versions
+    folder = Versions(spark, star_dir).path()
+
     def read(name: str):
-        return spark.read.parquet(f"{star_dir.rstrip('/')}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
     return LoadedTables(merchants=read("merchants"), customers=read("customers"),
                         payments_keyed=read("payments"), disputes_keyed=read("disputes"))

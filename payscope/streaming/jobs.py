@@ -21,7 +21,8 @@ from payscope.plans.reports import MONTHLY_COLUMNS, monthly_performance
 from payscope.sources.payment_files import latest_by_delivery, parse_lines, upsert_payments
 from payscope.sources.schemas import DISPUTE_UPDATES, PAYMENT_FILES, PAYMENTS
 from payscope.sources.star import LoadedTables, keyed
-from payscope.streaming.storage import BatchLog, VersionedTable, stream_path
+from payscope.storage import Versions
+from payscope.streaming.storage import stream_path
 
 
 def _run(spark: SparkSession, source: str, schema: StructType, checkpoint: str, handler,
@@ -42,15 +43,15 @@ def payment_ingest_batch(state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_lines(batch).persist()
-        BatchLog(spark, f"{state_dir}/quarantine").write(
-            parsed.filter(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "received_at", "reason", "bad_column"), batch_id)
+        Versions(spark, f"{state_dir}/quarantine").write(
+            {"rows": parsed.filter(F.col("reason").isNotNull())
+             .select("file_name", "line_no", "received_at", "reason", "bad_column")}, batch_id)
         new = latest_by_delivery(parsed.filter(F.col("reason").isNull()))
-        winners = VersionedTable(spark, f"{state_dir}/winners")
+        winners = Versions(spark, f"{state_dir}/winners")
         previous = winners.latest(below=batch_id + 1)
         if previous is not None:
-            new = latest_by_delivery(winners.read(previous).unionByName(new))
-        winners.write(new, batch_id + 1)
+            new = latest_by_delivery(winners.read("rows", previous).unionByName(new))
+        winners.write({"rows": new}, batch_id + 1)
         parsed.unpersist()
     return handle
 
@@ -65,10 +66,10 @@ def stream_payment_ingest(spark: SparkSession, payments: DataFrame, files_path:
     """
     _run(spark, files_path, PAYMENT_FILES, f"{state_dir}/_checkpoint",
          payment_ingest_batch(state_dir), max_files)
-    winners = VersionedTable(spark, f"{state_dir}/winners")
+    winners = Versions(spark, f"{state_dir}/winners")
     if winners.latest() is None:
         return payments.dropDuplicates()
-    return upsert_payments(payments, winners.read())
+    return upsert_payments(payments, winners.read("rows"))
 
 
 QUARANTINE_SCHEMA = StructType([PAYMENT_FILES["file_name"], PAYMENT_FILES["line_no"],
@@ -79,7 +80,7 @@ QUARANTINE_SCHEMA = StructType([PAYMENT_FILES["file_name"], PAYMENT_FILES["line_
 
 def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """Lines the payment stream rejected so far."""
-    return BatchLog(spark, f"{state_dir}/quarantine").read(QUARANTINE_SCHEMA)
+    return Versions(spark, f"{state_dir}/quarantine").read_all("rows", QUARANTINE_SCHEMA)
 
 
 # --- dispute updates ----------------------------------------------------------
@@ -89,14 +90,14 @@ def dispute_update_batch(disputes: DataFrame, state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = batch.select(*UPDATE_COLUMNS)
-        BatchLog(spark, f"{state_dir}/unknown").write(
-            unknown_dispute_updates(disputes, updates), batch_id)
+        Versions(spark, f"{state_dir}/unknown").write(
+            {"rows": unknown_dispute_updates(disputes, updates)}, batch_id)
         known = updates.join(disputes.select("dispute_id").distinct(), "dispute_id", "left_semi")
-        winners = VersionedTable(spark, f"{state_dir}/winners")
+        winners = Versions(spark, f"{state_dir}/winners")
         previous = winners.latest(below=batch_id + 1)
         if previous is not None:
-            known = winners.read(previous).unionByName(known)
-        winners.write(winning_update_rows(known), batch_id + 1)
+            known = winners.read("rows", previous).unionByName(known)
+        winners.write({"rows": winning_update_rows(known)}, batch_id + 1)
     return handle
 
 
@@ -105,10 +106,10 @@ def stream_dispute_updates(spark: SparkSession, disputes: DataFrame, updates_pat
     """Apply dispute updates as they arrive; return the current disputes."""
     _run(spark, updates_path, DISPUTE_UPDATES, f"{state_dir}/_checkpoint",
          dispute_update_batch(disputes, state_dir), max_files)
-    winners = VersionedTable(spark, f"{state_dir}/winners")
+    winners = Versions(spark, f"{state_dir}/winners")
     if winners.latest() is None:
         return apply_dispute_updates(disputes, spark.createDataFrame([], DISPUTE_UPDATES))
-    return apply_dispute_updates(disputes, winners.read())
+    return apply_dispute_updates(disputes, winners.read("rows"))
 
 
 # --- monthly performance ------------------------------------------------------
@@ -129,9 +130,9 @@ def monthly_performance_batch(merchants: DataFrame, customers: DataFrame, disput
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = BatchLog(spark, f"{state_dir}/staged")
-        log.write(batch.select(*[f.name for f in PAYMENTS.fields]), batch_id)
-        staged = _month(log.read(PAYMENTS))
+        log = Versions(spark, f"{state_dir}/staged")
+        log.write({"rows": batch.select(*[f.name for f in PAYMENTS.fields])}, batch_id)
+        staged = _month(log.read_all("rows", PAYMENTS))
         ids = batch.select("payment_id").distinct()
         months = staged.join(ids, "payment_id", "left_semi").select("transaction_month").distinct()
         months = months.checkpoint(eager=True)
@@ -144,12 +145,12 @@ def monthly_performance_batch(merchants: DataFrame, customers: DataFrame, disput
                               disputes_keyed=keyed(disputes, "disputes"))
         e = enriched_payments(loaded).join(months, "transaction_month", "left_semi")
         fresh = monthly_performance(e)
-        view = VersionedTable(spark, f"{state_dir}/view")
+        view = Versions(spark, f"{state_dir}/view")
         previous = view.latest(below=batch_id + 1)
         if previous is not None:
-            kept = view.read(previous).join(months, "transaction_month", "left_anti")
+            kept = view.read("rows", previous).join(months, "transaction_month", "left_anti")
             fresh = kept.unionByName(fresh)
-        view.write(fresh.select(*MONTHLY_COLUMNS), batch_id + 1)
+        view.write({"rows": fresh.select(*MONTHLY_COLUMNS)}, batch_id + 1)
     return handle
 
 
@@ -159,13 +160,13 @@ def stream_monthly_performance(spark: SparkSession, payments_path: str, merchant
     """Keep the monthly performance view current as payments arrive; return it."""
     _run(spark, payments_path, PAYMENTS, f"{state_dir}/_checkpoint",
          monthly_performance_batch(merchants, customers, disputes, state_dir), max_files)
-    view = VersionedTable(spark, f"{state_dir}/view")
+    view = Versions(spark, f"{state_dir}/view")
     if view.latest() is None:
         empty = spark.createDataFrame([], PAYMENTS)
         return monthly_performance(enriched_payments(LoadedTables(
             keyed(merchants, "merchants"), keyed(customers, "customers"),
             keyed(empty, "payments"), keyed(disputes, "disputes"))))
-    return view.read()
+    return view.read("rows")
 
 
 # --- velocity alerts ----------------------------------------------------------
@@ -186,21 +187,21 @@ def velocity_alert_batch(state_dir: str, threshold: int, window_seconds: int):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = BatchLog(spark, f"{state_dir}/triples")
+        log = Versions(spark, f"{state_dir}/triples")
         triples = batch.select(*TRIPLE).filter(F.col("customer_id").isNotNull()
                                                 & F.col("transaction_timestamp").isNotNull())
-        log.write(triples.distinct(), batch_id)
+        log.write({"rows": triples.distinct()}, batch_id)
         bounds = triples.groupBy("customer_id").agg(
             F.min("transaction_timestamp").alias("_lo"),
             F.max("transaction_timestamp").alias("_hi")).checkpoint(eager=True)
         ts = F.col("transaction_timestamp")
-        nearby = (log.read(TRIPLE_SCHEMA).join(bounds, "customer_id")
+        nearby = (log.read_all("rows", TRIPLE_SCHEMA).join(bounds, "customer_id")
                   .filter((ts >= F.col("_lo") - window) & (ts <= F.col("_hi") + window))
                   .select(*TRIPLE))
         vel = payment_velocity(nearby, window_seconds=window_seconds).join(bounds, "customer_id")
         alerts = vel.filter((ts >= F.col("_lo")) & (ts <= F.col("_hi") + window)
                             & (F.col("velocity_1h") >= threshold)).select(*TRIPLE, "velocity_1h")
-        BatchLog(spark, f"{state_dir}/alerts").write(alerts, batch_id)
+        Versions(spark, f"{state_dir}/alerts").write({"rows": alerts}, batch_id)
     return handle
 
 
@@ -214,5 +215,5 @@ def stream_velocity_alerts(spark: SparkSession, payments_path: str, state_dir: s
     """Alerts for attempts that are at least the ``threshold``-th of their customer in the window."""
     _run(spark, payments_path, PAYMENTS, f"{state_dir}/_checkpoint",
          velocity_alert_batch(state_dir, threshold, window_seconds), max_files)
-    alerts = BatchLog(spark, f"{state_dir}/alerts").read(ALERT_SCHEMA)
+    alerts = Versions(spark, f"{state_dir}/alerts").read_all("rows", ALERT_SCHEMA)
     return alerts.groupBy(*TRIPLE).agg(F.max("velocity_1h").alias("velocity_1h"))

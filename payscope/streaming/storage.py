@@ -1,29 +1,10 @@
-"""Restart-safe outputs for micro-batch jobs.
-
-A Parquet overwrite is not atomic, so a job that crashes while replacing a
-table could lose it. Micro-batch outputs are therefore written as new
-versioned folders (``version-<n>``) and readers take the newest folder whose
-write committed; batch logs are one folder per batch id. A batch replayed
-after a failure rewrites exactly the folders it wrote before, with the same
-content, so a restart neither loses nor repeats rows.
-"""
+"""Stream sources: the file source needs a folder or a glob, not a single file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from payscope.session import path_exists
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
+from pyspark.sql import SparkSession
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+from payscope.storage import is_directory
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -32,61 +13,3 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if is_directory(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
-
-
-def committed_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the sub-folders ``<prefix><n>`` of ``root`` whose write committed."""
-    if not path_exists(spark, root):
-        return []
-    fs, hpath = _fs(spark, root)
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
-class VersionedTable:
-    """A table stored as numbered, immutable version folders under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/version-{version:012d}"
-
-    def latest(self, below: int | None = None) -> int | None:
-        versions = [v for v in committed_children(self.spark, self.root, "version-")
-                    if below is None or v < below]
-        return versions[-1] if versions else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(v))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
-
-
-class BatchLog:
-    """Append-only rows, one folder per micro-batch id, rewritten whole on replay."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch-{batch_id:012d}")
-
-    def read(self, schema) -> DataFrame:
-        batches = committed_children(self.spark, self.root, "batch-")
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/batch-{b:012d}" for b in batches]
-        return self.spark.read.schema(schema).parquet(*paths)

@@ -64,10 +64,12 @@ def test_latest_delivery_wins_and_rerun_is_stable(spark, tmp_path):
     assert set(out) == {"P1", "P2", "P9"} and out["P9"].refund_status == "Not Refunded"
     assert out["P1"].amount == 12.5
     table = str(tmp_path / "payments")
-    payments.write.parquet(table)
+    pf.create_payments_table(table, payments)
     first = sorted(map(tuple, pf.upsert_into_table(table, files, str(tmp_path / "q")).collect()))
     second = sorted(map(tuple, pf.upsert_into_table(table, files, str(tmp_path / "q")).collect()))
     assert first == second and len(first) == 3
+    from payscope.storage import Versions
+    assert sorted(Versions(spark, table).committed()) == [1, 2, 3]
 
 
 def _split_into_files(df, folder, n):
