@@ -130,7 +130,7 @@ def test_reports_over_written_star_schema_prune_and_push(spark, sf001, tmp_path)
     assert_same_rows(detail.collect(), want.collect())
 
 
-ODD = os.path.join(os.environ.get("TEST_DATA_DIR", ""), "odd")
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-rows copy of the tables")
