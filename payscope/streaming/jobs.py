@@ -39,7 +39,14 @@ def _run(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
 # --- payment file ingestion -------------------------------------------------
 
 def payment_ingest_batch(state_dir: str):
-    """The per-batch step: quarantine bad lines, fold valid ones into the winners."""
+    """The per-batch step: quarantine bad lines, log the batch's winning lines.
+
+    Work per batch is proportional to the batch: its valid lines are reduced
+    to one winner per payment id and appended to the winners log. The latest
+    delivery across batches is chosen when results are read; taking a maximum
+    is associative and idempotent, so batch boundaries, order and replays do
+    not change it.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_lines(batch).persist()
@@ -47,11 +54,7 @@ def payment_ingest_batch(state_dir: str):
             {"rows": parsed.filter(F.col("reason").isNotNull())
              .select("file_name", "line_no", "received_at", "reason", "bad_column")}, batch_id)
         new = latest_by_delivery(parsed.filter(F.col("reason").isNull()))
-        winners = Versions(spark, f"{state_dir}/winners")
-        previous = winners.latest(below=batch_id + 1)
-        if previous is not None:
-            new = latest_by_delivery(winners.read("rows", previous).unionByName(new))
-        winners.write({"rows": new}, batch_id + 1)
+        Versions(spark, f"{state_dir}/winners").write({"rows": new}, batch_id)
         parsed.unpersist()
     return handle
 
@@ -60,16 +63,24 @@ def stream_payment_ingest(spark: SparkSession, payments: DataFrame, files_path:
                           state_dir: str, max_files: int | None = None) -> DataFrame:
     """Ingest payment file lines as they arrive; return payments with the winners applied.
 
-    Only the per-id winning lines are rewritten per batch, never the whole
-    payments table; the upserted table is the stored payments overlaid with
-    the winners.
+    No batch rewrites the payments table or earlier winners; the upserted
+    table is the stored payments overlaid with the latest winner per id.
     """
     _run(spark, files_path, PAYMENT_FILES, f"{state_dir}/_checkpoint",
          payment_ingest_batch(state_dir), max_files)
-    winners = Versions(spark, f"{state_dir}/winners")
-    if winners.latest() is None:
+    return current_payments(spark, payments, state_dir)
+
+
+WINNER_SCHEMA = StructType([PAYMENT_FILES["received_at"], PAYMENT_FILES["file_name"],
+                            PAYMENT_FILES["line_no"], *PAYMENTS.fields])
+
+
+def current_payments(spark: SparkSession, payments: DataFrame, state_dir: str) -> DataFrame:
+    """Payments overlaid with the latest valid line per id logged so far."""
+    logged = Versions(spark, f"{state_dir}/winners")
+    if logged.latest() is None:
         return payments.dropDuplicates()
-    return upsert_payments(payments, winners.read("rows"))
+    return upsert_payments(payments, latest_by_delivery(logged.read_all("rows", WINNER_SCHEMA)))
 
 
 QUARANTINE_SCHEMA = StructType([PAYMENT_FILES["file_name"], PAYMENT_FILES["line_no"],
@@ -86,18 +97,19 @@ def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 # --- dispute updates ----------------------------------------------------------
 
 def dispute_update_batch(disputes: DataFrame, state_dir: str):
-    """The per-batch step: set aside unknown updates, fold known ones into the winners."""
+    """The per-batch step: set aside unknown updates, log the batch's winning updates.
+
+    As for payments, each batch appends only its own winners; the winner
+    across batches is the same maximum taken when results are read.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = batch.select(*UPDATE_COLUMNS)
         Versions(spark, f"{state_dir}/unknown").write(
             {"rows": unknown_dispute_updates(disputes, updates)}, batch_id)
         known = updates.join(disputes.select("dispute_id").distinct(), "dispute_id", "left_semi")
-        winners = Versions(spark, f"{state_dir}/winners")
-        previous = winners.latest(below=batch_id + 1)
-        if previous is not None:
-            known = winners.read("rows", previous).unionByName(known)
-        winners.write({"rows": winning_update_rows(known)}, batch_id + 1)
+        Versions(spark, f"{state_dir}/winners").write({"rows": winning_update_rows(known)},
+                                                        batch_id)
     return handle
 
 
@@ -106,10 +118,8 @@ def stream_dispute_updates(spark: SparkSession, disputes: DataFrame, updates_pat
     """Apply dispute updates as they arrive; return the current disputes."""
     _run(spark, updates_path, DISPUTE_UPDATES, f"{state_dir}/_checkpoint",
          dispute_update_batch(disputes, state_dir), max_files)
-    winners = Versions(spark, f"{state_dir}/winners")
-    if winners.latest() is None:
-        return apply_dispute_updates(disputes, spark.createDataFrame([], DISPUTE_UPDATES))
-    return apply_dispute_updates(disputes, winners.read("rows"))
+    logged = Versions(spark, f"{state_dir}/winners").read_all("rows", DISPUTE_UPDATES)
+    return apply_dispute_updates(disputes, logged)
 
 
 # --- monthly performance ------------------------------------------------------
