@@ -102,3 +102,7 @@ def executive_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signal_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.signal_lift(enriched(spark, tables_dir))
+
+
+def merchant_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.merchant_risk_summary(enriched(spark, tables_dir))

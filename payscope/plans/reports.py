@@ -471,3 +471,13 @@ def register_views(e: DataFrame, prefix: str = "vw_") -> list[str]:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+def merchant_risk_summary(e: DataFrame) -> DataFrame:
+    """Core measures, losses and net revenue per merchant risk category and currency.
+
+    Shows whether the merchant's risk tier tracks its fraud, disputes and
+    losses; categories are used exactly as stored.
+    """
+    cols = [*CORE_COLUMNS, "total_losses", "net_revenue"]
+    return performance_by(e, ["merchant_risk_category", "currency"], columns=cols)

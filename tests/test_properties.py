@@ -179,3 +179,15 @@ def test_salted_lookups_in_checks_change_nothing(spark):
         plain = p.join(m, "merchant_id", how)
         salted = salted_join(p, m, "merchant_id", ["HOT"], how, salts=5)
         assert_same_rows(salted.select(*plain.columns).collect(), plain.collect())
+
+
+NO_SQL = ["schema_diff", "ingest_payment_files", "quarantine_payment_lines",
+          "stream_payment_ingest", "authorisation_outcome_rules", "approx_industry_median",
+          "approx_amount_quartiles", "categorise_merchants", "fraud_model_training"]
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-rows copy of the tables")
+@pytest.mark.parametrize("name", NO_SQL)
+def test_queries_without_sql_run_on_odd_rows(spark, name):
+    df = find_job(name)(spark, ODD)
+    assert df.count() >= 0
