@@ -83,9 +83,10 @@ class LoadedTables:
     @property
     def payments(self) -> DataFrame:
         p = self.payments_keyed
-        p = p.join(self.merchants.select("merchant_id"), "merchant_id", "left_semi")
-        p = p.join(self.customers.select("customer_id"), "customer_id", "left_semi")
-        return p
+        p = self.join_dimension(p, self.merchants.select("merchant_id"), "merchant_id",
+                                "left_semi")
+        return self.join_dimension(p, self.customers.select("customer_id"), "customer_id",
+                                   "left_semi")
 
     def materialized(self) -> "LoadedTables":
         """The same tables checkpointed to the shared checkpoint folder.
