@@ -95,9 +95,17 @@ class Versions:
             .write.mode("errorifexists").parquet(f"{folder}/{MARKER}")
         return folder
 
-    def read_all(self, name: str, schema) -> DataFrame:
-        """The union of table ``name`` over every committed version (a batch log)."""
+    def read_all(self, name: str, schema, partitioned: bool = False) -> DataFrame:
+        """The union of table ``name`` over every committed version (a batch log).
+
+        Partitioned tables are read per version and unioned, since each
+        version folder is its own partition root.
+        """
         paths = [f"{p}/{name}" for _, p in sorted(self.committed().items())]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not partitioned:
+            return self.spark.read.schema(schema).parquet(*paths)
+        from functools import reduce
+        parts = [self.spark.read.schema(schema).parquet(path) for path in paths]
+        return reduce(DataFrame.unionByName, parts)

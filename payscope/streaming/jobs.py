@@ -124,6 +124,9 @@ def stream_dispute_updates(spark: SparkSession, disputes: DataFrame, updates_pat
 
 # --- monthly performance ------------------------------------------------------
 
+STAGED_SCHEMA = StructType([*PAYMENTS.fields, StructField("transaction_month", StringType())])
+
+
 def _month(df: DataFrame) -> DataFrame:
     return df.withColumn("transaction_month",
                          F.date_format("transaction_timestamp", "yyyy-MM"))
@@ -136,18 +139,27 @@ def monthly_performance_batch(merchants: DataFrame, customers: DataFrame, disput
     A month must be recomputed when it holds a row of a payment id seen in the
     batch (a new row can complete or break that id's key). Recomputing it needs
     every staged row of every id present in those months, so that key checks
-    see all copies; other months keep their stored figures.
+    see all copies; other months keep their stored figures. The staged log is
+    partitioned by month; the affected months (at most one per calendar month
+    covered, so a short list) filter the partition column directly, so reading
+    them skips every other month, and finding them reads only the id and month
+    columns.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log = Versions(spark, f"{state_dir}/staged")
-        log.write({"rows": batch.select(*[f.name for f in PAYMENTS.fields])}, batch_id)
-        staged = _month(log.read_all("rows", PAYMENTS))
+        rows_of_batch = _month(batch.select(*[f.name for f in PAYMENTS.fields]))
+        log.write({"rows": lambda path: rows_of_batch.write.partitionBy("transaction_month")
+                   .parquet(path)}, batch_id)
+        staged = log.read_all("rows", STAGED_SCHEMA, partitioned=True)
         ids = batch.select("payment_id").distinct()
-        months = staged.join(ids, "payment_id", "left_semi").select("transaction_month").distinct()
-        months = months.checkpoint(eager=True)
-        closure = staged.join(months, "transaction_month", "left_semi").select("payment_id") \
-            .distinct()
+        touched = [r["transaction_month"] for r in
+                   staged.select("payment_id", "transaction_month")
+                   .join(ids, "payment_id", "left_semi").select("transaction_month")
+                   .distinct().collect()]
+        in_touched = F.col("transaction_month").isin(touched)
+        months = spark.createDataFrame([(m,) for m in touched], "transaction_month string")
+        closure = staged.filter(in_touched).select("payment_id").distinct()
         rows = staged.join(closure, "payment_id", "left_semi").drop("transaction_month")
         loaded = LoadedTables(merchants=keyed(merchants, "merchants"),
                               customers=keyed(customers, "customers"),
