@@ -204,7 +204,7 @@ def validate_disputes(d: DataFrame, p: DataFrame) -> DataFrame:
         "unique_dispute_id": c("_did_copy") == 1,
         "one_per_payment": c("_pay_copy") == 1,
         "known_payment": c("_known").isNotNull(),
-        "on_approved": c("_approved_rows") > 0,
+        "on_approved": no_payment | (c("_approved_rows") > 0),
         "amount_positive": c("disputed_amount") > 0,
         "money_not_negative": (c("dispute_fee") >= 0) & (c("recovered_amount") >= 0)
         & (c("net_dispute_loss") >= 0),

@@ -274,3 +274,14 @@ def test_latest_update_wins_with_tie_rules(spark):
     got = {r.dispute_id: r for r in dis.apply_dispute_updates(d, u).collect()}
     assert got["D1"].dispute_status == "Lost" and got["D1"].net_dispute_loss == Decimal("115.00")
     assert got["D2"].dispute_status == "Lost" and set(got) == {"D1", "D2"}
+
+
+def test_rules_needing_a_payment_pass_without_one(spark):
+    p = frame(spark, "payments", [dict(payment_id="P1")])
+    d = frame(spark, "disputes", [dict(dispute_id="D9", payment_id="P404",
+                                       disputed_amount=Decimal("9999.00"),
+                                       net_dispute_loss=Decimal("10014.00"))])
+    got = {r.rule: r.violations for r in validate_disputes(d, p).collect()}
+    assert got["known_payment"] == 1
+    assert got["on_approved"] == 0 and got["within_payment_amount"] == 0
+    assert got["after_payment_day"] == 0
