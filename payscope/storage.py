@@ -95,13 +95,17 @@ class Versions:
             .write.mode("errorifexists").parquet(f"{folder}/{MARKER}")
         return folder
 
-    def read_all(self, name: str, schema, partitioned: bool = False) -> DataFrame:
-        """The union of table ``name`` over every committed version (a batch log).
+    def read_all(self, name: str, schema, partitioned: bool = False,
+                 above: int | None = None, upto: int | None = None) -> DataFrame:
+        """The union of table ``name`` over committed versions (a batch log).
 
+        Only versions numbered above ``above`` and up to ``upto`` are read
+        when those are given.
         Partitioned tables are read per version and unioned, since each
         version folder is its own partition root.
         """
-        paths = [f"{p}/{name}" for _, p in sorted(self.committed().items())]
+        paths = [f"{p}/{name}" for n, p in sorted(self.committed().items())
+                 if (above is None or n > above) and (upto is None or n <= upto)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         if not partitioned:
@@ -109,3 +113,33 @@ class Versions:
         from functools import reduce
         parts = [self.spark.read.schema(schema).parquet(path) for path in paths]
         return reduce(DataFrame.unionByName, parts)
+
+
+class CompactedLog:
+    """A batch log plus snapshots that fold it, so reads need not scan every batch.
+
+    ``reduce`` must be associative and idempotent (such as "latest per key"):
+    the current state is ``reduce(snapshot + batches after it)``, whatever the
+    snapshot interval.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, reduce, every: int = 50):
+        self.log = Versions(spark, f"{root}/log")
+        self.snapshots = Versions(spark, f"{root}/snapshots")
+        self.schema = schema
+        self.reduce = reduce
+        self.every = every
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Log one batch's rows; every ``every`` batches also write a snapshot."""
+        self.log.write({"rows": rows}, batch_id)
+        if (batch_id + 1) % self.every == 0:
+            self.snapshots.write({"rows": self.current(upto=batch_id)}, batch_id)
+
+    def current(self, upto: int | None = None) -> DataFrame:
+        """The reduced state over all batches (or batches up to ``upto``)."""
+        snap = self.snapshots.latest(below=None if upto is None else upto + 1)
+        parts = self.log.read_all("rows", self.schema, above=snap, upto=upto)
+        if snap is not None:
+            parts = self.snapshots.read("rows", snap, self.schema).unionByName(parts)
+        return self.reduce(parts)

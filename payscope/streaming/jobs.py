@@ -23,7 +23,7 @@ from payscope.plans.reports import MONTHLY_COLUMNS, monthly_performance
 from payscope.sources.payment_files import latest_by_delivery, parse_lines, upsert_payments
 from payscope.sources.schemas import DISPUTE_UPDATES, PAYMENT_FILES, PAYMENTS
 from payscope.sources.star import LoadedTables, keyed
-from payscope.storage import Versions
+from payscope.storage import CompactedLog, Versions
 from payscope.streaming.storage import stream_path
 
 
@@ -40,7 +40,16 @@ def _run(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
 
 # --- payment file ingestion -------------------------------------------------
 
-def payment_ingest_batch(state_dir: str):
+def _payment_winners(spark: SparkSession, state_dir: str, every: int = 50) -> CompactedLog:
+    return CompactedLog(spark, f"{state_dir}/winners", WINNER_SCHEMA, latest_by_delivery, every)
+
+
+def _dispute_winners(spark: SparkSession, state_dir: str, every: int = 50) -> CompactedLog:
+    return CompactedLog(spark, f"{state_dir}/winners", DISPUTE_UPDATES, winning_update_rows,
+                        every)
+
+
+def payment_ingest_batch(state_dir: str, every: int = 50):
     """The per-batch step: quarantine bad lines, log the batch's winning lines.
 
     Work per batch is proportional to the batch: its valid lines are reduced
@@ -56,20 +65,21 @@ def payment_ingest_batch(state_dir: str):
             {"rows": parsed.filter(F.col("reason").isNotNull())
              .select("file_name", "line_no", "received_at", "reason", "bad_column")}, batch_id)
         new = latest_by_delivery(parsed.filter(F.col("reason").isNull()))
-        Versions(spark, f"{state_dir}/winners").write({"rows": new}, batch_id)
+        _payment_winners(spark, state_dir, every).append(new, batch_id)
         parsed.unpersist()
     return handle
 
 
 def stream_payment_ingest(spark: SparkSession, payments: DataFrame, files_path: str,
-                          state_dir: str, max_files: int | None = None) -> DataFrame:
+                          state_dir: str, max_files: int | None = None,
+                          snapshot_every: int = 50) -> DataFrame:
     """Ingest payment file lines as they arrive; return payments with the winners applied.
 
     No batch rewrites the payments table or earlier winners; the upserted
     table is the stored payments overlaid with the latest winner per id.
     """
     _run(spark, files_path, PAYMENT_FILES, f"{state_dir}/_checkpoint",
-         payment_ingest_batch(state_dir), max_files)
+         payment_ingest_batch(state_dir, snapshot_every), max_files)
     return current_payments(spark, payments, state_dir)
 
 
@@ -79,10 +89,7 @@ WINNER_SCHEMA = StructType([PAYMENT_FILES["received_at"], PAYMENT_FILES["file_na
 
 def current_payments(spark: SparkSession, payments: DataFrame, state_dir: str) -> DataFrame:
     """Payments overlaid with the latest valid line per id logged so far."""
-    logged = Versions(spark, f"{state_dir}/winners")
-    if logged.latest() is None:
-        return payments.dropDuplicates()
-    return upsert_payments(payments, latest_by_delivery(logged.read_all("rows", WINNER_SCHEMA)))
+    return upsert_payments(payments, _payment_winners(spark, state_dir).current())
 
 
 QUARANTINE_SCHEMA = StructType([PAYMENT_FILES["file_name"], PAYMENT_FILES["line_no"],
@@ -98,7 +105,7 @@ def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # --- dispute updates ----------------------------------------------------------
 
-def dispute_update_batch(disputes: DataFrame, state_dir: str):
+def dispute_update_batch(disputes: DataFrame, state_dir: str, every: int = 50):
     """The per-batch step: set aside unknown updates, log the batch's winning updates.
 
     As for payments, each batch appends only its own winners; the winner
@@ -110,18 +117,17 @@ def dispute_update_batch(disputes: DataFrame, state_dir: str):
         Versions(spark, f"{state_dir}/unknown").write(
             {"rows": unknown_dispute_updates(disputes, updates)}, batch_id)
         known = updates.join(disputes.select("dispute_id").distinct(), "dispute_id", "left_semi")
-        Versions(spark, f"{state_dir}/winners").write({"rows": winning_update_rows(known)},
-                                                        batch_id)
+        _dispute_winners(spark, state_dir, every).append(winning_update_rows(known), batch_id)
     return handle
 
 
 def stream_dispute_updates(spark: SparkSession, disputes: DataFrame, updates_path: str,
-                           state_dir: str, max_files: int | None = None) -> DataFrame:
+                           state_dir: str, max_files: int | None = None,
+                           snapshot_every: int = 50) -> DataFrame:
     """Apply dispute updates as they arrive; return the current disputes."""
     _run(spark, updates_path, DISPUTE_UPDATES, f"{state_dir}/_checkpoint",
-         dispute_update_batch(disputes, state_dir), max_files)
-    logged = Versions(spark, f"{state_dir}/winners").read_all("rows", DISPUTE_UPDATES)
-    return apply_dispute_updates(disputes, logged)
+         dispute_update_batch(disputes, state_dir, snapshot_every), max_files)
+    return apply_dispute_updates(disputes, _dispute_winners(spark, state_dir).current())
 
 
 # --- monthly performance ------------------------------------------------------

@@ -91,10 +91,13 @@ def test_payment_stream_survives_restart_and_matches_batch(spark, sf0001, tmp_pa
     parts = _split_into_files(files, str(tmp_path / "all"), 4)
     live, state = str(tmp_path / "live"), str(tmp_path / "state")
     _stage(str(tmp_path / "all"), parts[2:], live)
-    streams.stream_payment_ingest(spark, payments, live, state, max_files=1)
+    streams.stream_payment_ingest(spark, payments, live, state, max_files=1, snapshot_every=2)
     _stage(str(tmp_path / "all"), parts[:2], live)
-    got = streams.stream_payment_ingest(spark, payments, live, state, max_files=1)
+    got = streams.stream_payment_ingest(spark, payments, live, state, max_files=1,
+                                        snapshot_every=2)
     assert_same_rows(got.collect(), pf.ingest_payment_files(payments, files).collect())
+    from payscope.storage import Versions
+    assert Versions(spark, f"{state}/winners/snapshots").latest() is not None
 
 
 def test_dispute_stream_matches_batch(spark, sf0001, tmp_path):
@@ -103,9 +106,10 @@ def test_dispute_stream_matches_batch(spark, sf0001, tmp_path):
     parts = _split_into_files(updates, str(tmp_path / "all"), 3)
     live, state = str(tmp_path / "live"), str(tmp_path / "state")
     _stage(str(tmp_path / "all"), parts[1:], live)
-    streams.stream_dispute_updates(spark, disputes, live, state, max_files=1)
+    streams.stream_dispute_updates(spark, disputes, live, state, max_files=1, snapshot_every=2)
     _stage(str(tmp_path / "all"), parts[:1], live)
-    got = streams.stream_dispute_updates(spark, disputes, live, state, max_files=1)
+    got = streams.stream_dispute_updates(spark, disputes, live, state, max_files=1,
+                                         snapshot_every=2)
     assert_same_rows(got.collect(), dis.apply_dispute_updates(disputes, updates).collect())
 
 
