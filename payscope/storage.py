@@ -40,19 +40,22 @@ class Versions:
         self.root = root.rstrip("/")
 
     def committed(self) -> dict[int, str]:
-        """Committed versions and their folders (the first committed folder per number)."""
+        """Committed versions and their folders (the first committed folder per number).
+
+        One glob over the commit markers, so the cost does not grow with a
+        call per version folder.
+        """
         if not path_exists(self.spark, self.root):
             return {}
-        fs, hpath = _fs(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        fs, _ = _fs(self.spark, self.root)
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/version-*/{MARKER}/_SUCCESS")
+        statuses = fs.globStatus(pattern) or []
+        names = sorted(st.getPath().getParent().getParent().getName() for st in statuses)
         found: dict[int, str] = {}
-        names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
         for name in names:
-            if not name.startswith("version-"):
-                continue
             number = int(name.split("-")[1])
-            path = f"{self.root}/{name}"
-            if number not in found and path_exists(self.spark, f"{path}/{MARKER}/_SUCCESS"):
-                found[number] = path
+            found.setdefault(number, f"{self.root}/{name}")
         return found
 
     def latest(self, below: int | None = None) -> int | None:
