@@ -42,7 +42,7 @@ def model_rows(e: DataFrame, features: DataFrame) -> DataFrame:
         (F.col("transaction_timestamp") < F.lit(CUTOFF).cast("timestamp_ntz")).alias("is_train"))
 
 
-def fraud_pipeline(reg_param: float = 0.1, max_iter: int = 100) -> Pipeline:
+def fraud_pipeline(reg_param: float = 0.1, max_iter: int = 30) -> Pipeline:
     assembler = VectorAssembler(inputCols=NUMERIC, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=max_iter, standardization=True)
