@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from payscope.operators.disputes import (UPDATE_COLUMNS, apply_dispute_updates,
                                          unknown_dispute_updates, winning_update_rows)
@@ -203,7 +203,8 @@ def stream_monthly_performance(spark: SparkSession, payments_path: str, merchant
 
 TRIPLE = ["payment_id", "customer_id", "transaction_timestamp"]
 TRIPLE_SCHEMA = StructType([PAYMENTS[c] for c in TRIPLE])
-DATED_TRIPLE_SCHEMA = StructType([*TRIPLE_SCHEMA.fields, StructField("event_date", DateType())])
+DATED_TRIPLE_SCHEMA = StructType([*TRIPLE_SCHEMA.fields,
+                                  StructField("event_month", StringType())])
 
 
 def velocity_alert_batch(state_dir: str, threshold: int, window_seconds: int):
@@ -212,8 +213,8 @@ def velocity_alert_batch(state_dir: str, threshold: int, window_seconds: int):
     A new attempt at time ``t`` raises the count of its customer's attempts in
     ``[t, t + window]``; those are recomputed from the staged attempts in
     ``[first - window, last + window]`` of the batch's times per customer. The
-    staged attempts are partitioned by day, and only the days of the batch's
-    time span (widened by the window) are read.
+    staged attempts are partitioned by month, and only the months of the
+    batch's time span (widened by the window) are read.
     Counts never fall as attempts arrive, so an alert, once raised, stays.
     """
     window = F.expr(f"INTERVAL {window_seconds} SECONDS")
@@ -223,8 +224,9 @@ def velocity_alert_batch(state_dir: str, threshold: int, window_seconds: int):
         log = Versions(spark, f"{state_dir}/triples")
         triples = batch.select(*TRIPLE).filter(F.col("customer_id").isNotNull()
                                                 & F.col("transaction_timestamp").isNotNull())
-        dated = triples.distinct().withColumn("event_date", F.to_date("transaction_timestamp"))
-        log.write({"rows": lambda path: dated.write.partitionBy("event_date").parquet(path)},
+        dated = triples.distinct().withColumn(
+            "event_month", F.date_format("transaction_timestamp", "yyyy-MM"))
+        log.write({"rows": lambda path: dated.write.partitionBy("event_month").parquet(path)},
                   batch_id)
         bounds = triples.groupBy("customer_id").agg(
             F.min("transaction_timestamp").alias("_lo"),
@@ -233,10 +235,11 @@ def velocity_alert_batch(state_dir: str, threshold: int, window_seconds: int):
         if span["lo"] is None:
             return
         pad = dt.timedelta(seconds=window_seconds)
-        days = F.col("event_date").between((span["lo"] - pad).date(), (span["hi"] + pad).date())
+        months = F.col("event_month").between((span["lo"] - pad).strftime("%Y-%m"),
+                                              (span["hi"] + pad).strftime("%Y-%m"))
         ts = F.col("transaction_timestamp")
-        staged = log.read_all("rows", DATED_TRIPLE_SCHEMA, partitioned=True).filter(days)
-        nearby = (staged.drop("event_date").join(bounds, "customer_id")
+        staged = log.read_all("rows", DATED_TRIPLE_SCHEMA, partitioned=True).filter(months)
+        nearby = (staged.drop("event_month").join(bounds, "customer_id")
                   .filter((ts >= F.col("_lo") - window) & (ts <= F.col("_hi") + window))
                   .select(*TRIPLE))
         vel = payment_velocity(nearby, window_seconds=window_seconds).join(bounds, "customer_id")
