@@ -69,3 +69,12 @@ def test_chronological_order_across_partitions(spark, sf001):
     rows = enrich.chronological(p).select("transaction_timestamp", "payment_id").collect()
     keys = [(r.transaction_timestamp, r.payment_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_command_line_lists_and_writes(spark, sf0001, tmp_path):
+    from payscope.__main__ import available_jobs, main
+
+    assert "currency_performance" in available_jobs() and "loaded" not in available_jobs()
+    out = str(tmp_path / "cp")
+    assert main(["currency_performance", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
