@@ -157,11 +157,14 @@ def _d(x: str) -> Column:
     return F.lit(Decimal(x))
 
 
-def payment_propensities(features: DataFrame) -> DataFrame:
+def payment_propensities(features: DataFrame, incident: Column | None = None) -> DataFrame:
     """Rule probabilities of passing authentication, issuer approval and fraud.
 
-    Computed in decimal arithmetic from the rule score and signals (incident
-    terms off), then returned as doubles.
+    Computed in decimal arithmetic from the rule score and signals, then
+    returned as doubles. ``incident`` is an optional condition marking
+    attempts hit by a known operational incident (for example one merchant
+    from a given date); it lowers authentication by 0.30 and approval by 0.12.
+    Off by default.
     """
     df = with_risk_score(features)
     s = F.col("risk_score").cast("decimal(10,0)")
@@ -170,6 +173,9 @@ def payment_propensities(features: DataFrame) -> DataFrame:
     result = F.col("authentication_result")
     approval = (_d("0.975") - _d("0.002") * s - _d("0.48") * flag(result == "Failed")
                 + _d("0.02") * flag(result == "Successful"))
+    if incident is not None:
+        auth = auth - _d("0.30") * flag(incident)
+        approval = approval - _d("0.12") * flag(incident)
     fraud = (_d("0.001") + _d("0.0001") * s + _d("0.003") * F.col("new_device")
              + _d("0.006") * F.col("country_mismatch")
              + _d("0.005") * flag(F.col("velocity_1h") >= VELOCITY_LIMIT)

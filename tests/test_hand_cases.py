@@ -285,3 +285,16 @@ def test_rules_needing_a_payment_pass_without_one(spark):
     assert got["known_payment"] == 1
     assert got["on_approved"] == 0 and got["within_payment_amount"] == 0
     assert got["after_payment_day"] == 0
+
+
+def test_incident_lowers_authentication_and_approval(spark, tmp_path):
+    payments = [dict(payment_id="A", merchant_id="M1"), dict(payment_id="B", merchant_id="M1",
+                                                            transaction_timestamp=T(2025, 10, 2))]
+    feats = _features(spark, tmp_path, payments)
+    base = {r.payment_id: r for r in fe.payment_propensities(feats).collect()}
+    hit = F.col("transaction_timestamp") >= F.lit(T(2025, 10, 1)).cast("timestamp_ntz")
+    got = {r.payment_id: r for r in fe.payment_propensities(feats, incident=hit).collect()}
+    assert got["A"] == base["A"]
+    assert got["B"].authentication_propensity == pytest.approx(
+        max(base["B"].authentication_propensity - 0.30, 0.25))
+    assert got["B"].approval_propensity == pytest.approx(base["B"].approval_propensity - 0.12)
