@@ -19,7 +19,7 @@ broadcast when the measured dimension is small.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,6 +67,7 @@ class LoadedTables:
     disputes_keyed: DataFrame
     key_source: DataFrame | None = None
     force_salting: bool = False
+    _hot: dict = field(default_factory=dict, repr=False, compare=False)
 
     def join_dimension(self, fact: DataFrame, dim: DataFrame, key: str,
                        how: str = "inner") -> DataFrame:
@@ -75,10 +76,13 @@ class LoadedTables:
         Hot keys are found on ``key_source`` (the raw payments, read for one
         column), so the load rules are not computed twice.
         """
-        from payscope.functions.skew import skew_safe_join
-        source = self.key_source if self.key_source is not None else self.payments_keyed
-        return skew_safe_join(fact, dim, key, how, detect_on=source,
-                              force_salting=self.force_salting)
+        from payscope.functions.skew import broadcast_limit, estimated_bytes, hot_keys, salted_join
+        if not self.force_salting and 0 <= estimated_bytes(dim) <= broadcast_limit(fact):
+            return fact.join(dim, key, how)
+        if key not in self._hot:
+            source = self.key_source if self.key_source is not None else self.payments_keyed
+            self._hot[key] = hot_keys(source, key)
+        return salted_join(fact, dim, key, self._hot[key], how)
 
     @property
     def payments(self) -> DataFrame:
