@@ -191,3 +191,20 @@ NO_SQL = ["schema_diff", "ingest_payment_files", "quarantine_payment_lines",
 def test_queries_without_sql_run_on_odd_rows(spark, name):
     df = find_job(name)(spark, ODD)
     assert df.count() >= 0
+
+
+def test_large_dimensions_take_the_salted_path(spark, sf001):
+    from payscope.operators.enrich import enriched_payments
+    from payscope.plans import reports
+
+    want = reports.currency_performance(enriched_payments(loaded(spark, sf001))).collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lt = loaded(spark, sf001)
+        e = enriched_payments(lt)
+        assert "_salt" in e._jdf.queryExecution().optimizedPlan().toString()
+        assert "M00000000" in lt._hot["merchant_id"]
+        assert_same_rows(reports.currency_performance(e).collect(), want)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
