@@ -106,3 +106,7 @@ def signal_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.merchant_risk_summary(enriched(spark, tables_dir))
+
+
+def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.refund_summary(enriched(spark, tables_dir))

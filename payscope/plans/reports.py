@@ -481,3 +481,24 @@ def merchant_risk_summary(e: DataFrame) -> DataFrame:
     """
     cols = [*CORE_COLUMNS, "total_losses", "net_revenue"]
     return performance_by(e, ["merchant_risk_category", "currency"], columns=cols)
+
+
+def refund_summary(e: DataFrame) -> DataFrame:
+    """Approved payments and volume per currency and refund status, with volume shares.
+
+    Refunds enter no loss figure of the other reports; this shows how much
+    approved volume was later refunded, partly or fully, in each currency.
+    ``volume_share_pct`` is the status's share of the currency's approved
+    volume, exact to two places, NULL when the currency has no volume.
+    """
+    approved = e.filter(F.col("approved_flag") == 1)
+    df = approved.groupBy("currency", "refund_status").agg(
+        F.count(F.lit(1)).alias("approved_payments"),
+        money_sum("amount").alias("approved_volume"))
+    totals = df.groupBy("currency").agg(money_sum("approved_volume").alias("_currency_volume"))
+    df = df.join(totals, "currency")
+    share = rounded_ratio(cents(F.col("approved_volume")) * F.lit(100),
+                          cents(F.col("_currency_volume")))
+    return (df.select("currency", "refund_status", "approved_payments", "approved_volume",
+                      share.alias("volume_share_pct"))
+            .orderBy("currency", "refund_status"))
