@@ -128,3 +128,17 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+
+
+def frequency(df: DataFrame, column: str, normalize: bool = False) -> DataFrame:
+    """Frequency of each value of one column, largest first; with ``normalize``,
+    also each value's share of the rows, to three places.
+
+    The share's denominator is one distributed row count, so no task ever
+    holds all the distinct values.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+    if normalize:
+        total = df.count()
+        counts = counts.withColumn("share", rounded_ratio(F.col("row_count"), F.lit(total), 3))
+    return counts.orderBy(F.desc("row_count"), F.asc_nulls_first(column))

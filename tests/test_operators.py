@@ -78,3 +78,11 @@ def test_command_line_lists_and_writes(spark, sf0001, tmp_path):
     out = str(tmp_path / "cp")
     assert main(["currency_performance", sf0001, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_frequency_with_shares(spark):
+    from payscope.operators.profile import frequency
+
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string")
+    got = [(r.v, r.row_count, r.share) for r in frequency(df, "v", normalize=True).collect()]
+    assert got == [("a", 2, 0.5), (None, 1, 0.25), ("b", 1, 0.25)]
