@@ -73,11 +73,13 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     texts = written(lines.select("line", "content").join(wanted, "line", "left_semi")
                     .groupBy("line").agg(F.min("content").alias("content")), "candidates")
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b")
-            .select("a", "b", shingle_set(F.col("x")).alias("x"),
-                    shingle_set(F.col("y")).alias("y")))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= F.lit(similarity) * (F.size("x") + F.size("y") - common)).select("a", "b")
+            .join(texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b"))
+    # Arrays of one bind the two sets and their sizes, which are then computed once for each pair.
+    sets = F.array(F.struct(shingle_set(F.col("x")).alias("x"), shingle_set(F.col("y")).alias("y")))
+    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["x"], s["y"])).alias("common"),
+                                                 (F.size(s["x"]) + F.size(s["y"])).alias("total")))
+    return both.where(F.exists(sizes, lambda n: n["common"] >= F.lit(similarity) * (n["total"] - n["common"]))) \
+        .select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
