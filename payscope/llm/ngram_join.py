@@ -15,7 +15,7 @@ Equal entries give candidates, which are verified on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -150,35 +150,57 @@ def shared_entries(docs: DataFrame, text_col: str, parts: int) -> DataFrame:
             .groupBy("part").applyInPandas(shared, "entry long, set_key long, spare int, n long"))
 
 
-def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b: set keys) whose sets are similar, checked on all shingles."""
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of about size / 4 buckets."""
+    buckets = 1 << max(len(shingles).bit_length() - 3, 0)
+    return np.bincount((shingles & U64(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint16).tobytes()
+
+
+def may_be_similar(x: pa.Scalar, y: pa.Scalar) -> bool:
+    """Whether two profiles allow similar sets: their distance is never more than the sets' difference."""
+    p, q = sorted((np.frombuffer(v.as_buffer(), np.uint16).astype(np.int64) for v in (x, y)), key=len)
+    difference = np.abs(p - q.reshape(-1, len(p)).sum(axis=0)).sum()
+    return (100 + PERCENT) * difference <= (100 - PERCENT) * (p.sum() + q.sum())
+
+
+def is_similar(x: pa.Scalar, y: pa.Scalar) -> bool:
+    p, q = (np.frombuffer(v.as_buffer(), U64) for v in (x, y))
+    common = len(np.intersect1d(p, q, assume_unique=True))
+    return 100 * common >= PERCENT * (len(p) + len(q) - common)
+
+
+def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, form: Callable[[np.ndarray], bytes],
+             test: Callable[[pa.Scalar, pa.Scalar], bool]) -> DataFrame:
+    """Those of ``pairs`` (a, b: set keys) whose sets, written by ``form``, pass ``test``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     # One document for each set; texts of others stay where they are.
     holders = bit_filter(sets.join(wanted, "set_key", "left_semi").groupBy("set_key")
                          .agg(F.min(F.xxhash64("doc_id")).alias("holder")), F.col("holder"))
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def formed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             b = b.filter(pa.array(passes(holders, b.column("holder").to_numpy())))
-            found = list(text_sets(b.column("text")))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(s) for s in found], pa.int64()),
-                 pa.array([s.tobytes() for s in found], pa.binary())], names=["set_key", "shingles"])
+            found = [(set_key(s), form(s)) for s in text_sets(b.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
+                                              pa.array([f[1] for f in found], pa.binary())], names=["set_key", "form"])
 
-    shingles = written(docs.select(F.xxhash64("doc_id").alias("holder"), "text")
-                       .mapInArrow(shingled, "set_key long, shingles binary"), "shingles")
+    forms = written(docs.select(F.xxhash64("doc_id").alias("holder"), "text")
+                    .mapInArrow(formed, "set_key long, form binary"), "forms")
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x, y = ([np.frombuffer(v.as_buffer(), U64) for v in b.column(c)] for c in ("x", "y"))
-            common = [len(np.intersect1d(p, q, assume_unique=True)) for p, q in zip(x, y, strict=True)]
-            hit = pa.array([100 * c >= PERCENT * (len(p) + len(q) - c)
-                            for c, p, q in zip(common, x, y, strict=True)], pa.bool_())
+            hit = pa.array([test(x, y) for x, y in zip(b.column("x"), b.column("y"), strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays([b.column("a").filter(hit), b.column("b").filter(hit)], names=["a", "b"])
 
-    return (pairs.join(shingles.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(shingles.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-            .mapInArrow(verified, "a long, b long").distinct())
+    return (pairs.join(forms.select(F.col("set_key").alias("a"), F.col("form").alias("x")), "a")
+            .join(forms.select(F.col("set_key").alias("b"), F.col("form").alias("y")), "b")
+            .mapInArrow(tested, "a long, b long").distinct())
+
+
+def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose sets are similar: small profiles rule most others out, all shingles decide."""
+    close = written(compared(pairs, docs, sets, profile, may_be_similar), "close")
+    return compared(close, docs, sets, np.ndarray.tobytes, is_similar)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
