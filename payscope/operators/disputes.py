@@ -73,7 +73,10 @@ def approx_amount_outliers(eligible: DataFrame, merchants: DataFrame, factor: fl
 
 
 def _flag_outliers(df: DataFrame, factor: float) -> DataFrame:
-    over = F.col("amount").cast("double") > F.lit(factor) * F.col("industry_median")
+    # Money is compared in decimals: 30.30 is not above three times 10.10. A median of two
+    # amounts has at most three places.
+    limit = F.col("industry_median").cast("decimal(16,3)") * F.lit(Decimal(str(factor))).cast("decimal(8,4)")
+    over = F.col("amount") > limit
     return df.select("payment_id", "merchant_id", "amount", "industry", "industry_median",
                      flag(over).alias("amount_outlier"))
 

@@ -171,7 +171,8 @@ def with_processing_fee(p: DataFrame, rate=None, fixed=None) -> DataFrame:
     """Set ``processing_fee`` to ``round(amount * rate + fixed, 2)`` on every attempt."""
     from payscope.functions.rules import FEE_FIXED, FEE_RATE, expected_fee
     return p.withColumn("processing_fee",
-                        expected_fee(F.col("amount"), rate or FEE_RATE, fixed or FEE_FIXED)
+                        expected_fee(F.col("amount"), FEE_RATE if rate is None else rate,
+                                     FEE_FIXED if fixed is None else fixed)
                         .cast("decimal(15,2)"))
 
 

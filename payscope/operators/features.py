@@ -208,23 +208,24 @@ def decline_reasons(p: DataFrame) -> DataFrame:
                     flag(F.col("decline_reason") == rule).alias("matches"))
 
 
-ISSUER_REASONS = ("Issuer Decline", "Insufficient Funds", "Invalid Details")
+#: Reasons given to payments that the issuer had approved; all others label its refusals.
+APPROVED_REASONS = ("Not Applicable", "Risk Block")
 
 
 def authorisation_outcome_rules(p: DataFrame) -> DataFrame:
     """Authentication result and authorisation status re-derived from observed outcomes.
 
     The observed authentication outcome is a successful stored result; the
-    issuer is taken to have approved unless the stored reason is one of the
-    issuer's own (``Issuer Decline``, ``Insufficient Funds``, ``Invalid
-    Details``). A payment is approved when the issuer approved and the
+    issuer is taken to have approved when the stored reason is ``Not
+    Applicable`` or ``Risk Block``: every other reason labels a refusal, also
+    ``Authentication Failed`` and ``Velocity Limit``. A payment is approved when the issuer approved and the
     decision is not ``Block``; ``Review`` does not decline.
     """
     used = F.col("authentication_used") == 1
     auth = (F.when(~used, "Not Attempted")
             .when(F.col("authentication_result") == "Successful", "Successful")
             .otherwise("Failed"))
-    issuer_ok = ~F.coalesce(F.col("decline_reason").isin(*ISSUER_REASONS), F.lit(False))
+    issuer_ok = F.coalesce(F.col("decline_reason").isin(*APPROVED_REASONS), F.lit(False))
     status = F.when(issuer_ok & (F.col("decision") != "Block"), "Approved").otherwise("Declined")
     return p.select(
         "payment_id", "authentication_used", "authentication_result",

@@ -11,9 +11,8 @@ per table, in order:
 4. reject payments with an unknown merchant or customer, then disputes with
    an unknown payment.
 
-Rules 2 and 3 run after a single hash exchange on the key: the exact-repeat
-aggregate and the per-key window both accept that partitioning, so each table
-is shuffled once. Rule 4 is a semi join that adaptive execution turns into a
+Rules 2 and 3 compare whole rows by their hash after a single hash exchange on
+the key, which carries no more columns than a report uses. Rule 4 is a semi join that adaptive execution turns into a
 broadcast when the measured dimension is small.
 """
 
@@ -36,10 +35,17 @@ def complete(df: DataFrame, nullable: tuple[str, ...] = ()) -> Column:
 
 
 def unique_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Collapse exact repeats, then drop every row of a key held by two or more rows."""
-    distinct = df.repartition(key).dropDuplicates()
-    holders = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return distinct.withColumn("_holders", holders).filter("_holders = 1").drop("_holders")
+    """Collapse exact repeats, then drop every row of a key held by two or more rows.
+
+    Whole rows are compared by a 64-bit hash taken before the shuffle, so only
+    the key, the hash and the columns that a report uses are shuffled.
+    """
+    values = [F.col(c) for c in df.columns]
+    same_key = Window.partitionBy(key)
+    return (df.withColumn("_row", F.xxhash64(*values, *(v.isNull() for v in values)))
+            .withColumn("_copy", F.row_number().over(same_key.orderBy("_row")))
+            .withColumn("_other", F.max("_row").over(same_key))
+            .filter("_copy = 1 and _row = _other").select(*df.columns))
 
 
 def keyed(df: DataFrame, table: str) -> DataFrame:
