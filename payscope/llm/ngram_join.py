@@ -169,10 +169,8 @@ def is_similar(x: pa.Scalar, y: pa.Scalar) -> bool:
     return 100 * common >= PERCENT * (len(p) + len(q) - common)
 
 
-def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, form: Callable[[np.ndarray], bytes],
-             test: Callable[[pa.Scalar, pa.Scalar], bool]) -> DataFrame:
-    """Those of ``pairs`` (a, b: set keys) whose sets, written by ``form``, pass ``test``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+def forms_of(wanted: DataFrame, docs: DataFrame, sets: DataFrame, form: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """(set_key, form) of the sets in ``wanted``, and of a few others by chance."""
     # One document for each set; texts of others stay where they are.
     holders = bit_filter(sets.join(wanted, "set_key", "left_semi").groupBy("set_key")
                          .agg(F.min(F.xxhash64("doc_id")).alias("holder")), F.col("holder"))
@@ -184,8 +182,34 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, form: Callable[
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
                                               pa.array([f[1] for f in found], pa.binary())], names=["set_key", "form"])
 
-    forms = written(docs.select(F.xxhash64("doc_id").alias("holder"), "text")
-                    .mapInArrow(formed, "set_key long, form binary"), "forms")
+    return written(docs.select(F.xxhash64("doc_id").alias("holder"), "text")
+                   .mapInArrow(formed, "set_key long, form binary"), "forms")
+
+
+def close_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of sets of one entry, from different components, whose profiles allow similarity.
+
+    Profiles are compared in blocks, so no pair is made that they rule out.
+    """
+    rows = rows.drop_duplicates("set_key").sort_values("set_key", ignore_index=True)
+    profiles = [np.frombuffer(v, np.uint16).astype(np.int32) for v in rows["form"]]
+    buckets = min(map(len, profiles))
+    table = np.stack([p.reshape(-1, buckets).sum(axis=0) for p in profiles])
+    size, key = table.sum(axis=1), rows["set_key"].to_numpy()
+    component, found = rows["component"].to_numpy(), [np.zeros((0, 2), np.int64)]
+    for i in range(len(table) - 1):
+        rest = slice(i + 1, None)
+        apart = np.abs(table[rest] - table[i]).sum(axis=1)
+        near = ((100 + PERCENT) * apart <= (100 - PERCENT) * (size[rest] + size[i])) & (component[rest] != component[i])
+        found.append(np.stack([np.full(near.sum(), key[i]), key[rest][near]], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, form: Callable[[np.ndarray], bytes],
+             test: Callable[[pa.Scalar, pa.Scalar], bool]) -> DataFrame:
+    """Those of ``pairs`` (a, b: set keys) whose sets, written by ``form``, pass ``test``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    forms = forms_of(wanted, docs, sets, form)
 
     def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -218,10 +242,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shared = written(shared_entries(docs, "text", max(1, total // (2 * TASK_ENTRIES) + 1)), "entries")
 
-    # First every set of an entry against the entry's least one: most groups are joined by this.
-    least = shared.groupBy("entry").agg(F.min("set_key").alias("a"))
-    stars = written(shared.join(least, "entry").where("a < set_key")
-                    .select("a", F.col("set_key").alias("b")).distinct(), "stars")
+    # First every set of an entry against three of its sets: most groups are joined by this.
+    hubs = shared.groupBy("entry").agg(F.array_distinct(F.array(
+        F.min("set_key"), F.max("set_key"), F.min_by("set_key", F.xxhash64("set_key")))).alias("hubs"))
+    stars = written(shared.join(hubs, "entry").select("set_key", F.explode("hubs").alias("hub"))
+                    .where("set_key <> hub").select(F.least("set_key", "hub").alias("a"),
+                                                    F.greatest("set_key", "hub").alias("b")).distinct(), "stars")
     links = written(similar(stars, docs, sets), "links")
     groups = written(components(links), "groups")
 
@@ -230,16 +256,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
               .withColumn("component", F.coalesce("component", "set_key")))
     dear = placed.where(F.col("n") > DEAR).groupBy("set_key").agg(F.count("*").alias("dear"))
     needed = placed.join(dear, "set_key", "left").where(
-        (F.col("n") <= DEAR) | (F.col("dear") > F.col("spare"))).select("entry", "set_key", "component")
+        (F.col("n") <= DEAR) | (F.col("dear") > F.col("spare"))).select("entry", "set_key", "component", "n")
     split = (needed.groupBy("entry").agg(F.min("component").alias("first"), F.max("component").alias("last"))
              .where("first < last").select("entry", "first"))
     open_entries = written(needed.join(split, "entry"), "open")
-    outside = open_entries.where("component <> first").select(
+    few, many = open_entries.where(F.col("n") <= DEAR), open_entries.where(F.col("n") > DEAR)
+    outside = few.where("component <> first").select(
         "entry", F.col("set_key").alias("x"), F.col("component").alias("group"))
-    rest = (outside.join(open_entries.select("entry", F.col("set_key").alias("y"), "component"), "entry")
+    rest = (outside.join(few.select("entry", F.col("set_key").alias("y"), "component"), "entry")
             .where(F.col("group") != F.col("component"))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    profiles = forms_of(many.select("set_key").distinct(), docs, sets, profile)
+    crowded = (many.join(profiles, "set_key").select("entry", "set_key", "component", "form")
+               .groupBy("entry").applyInPandas(close_pairs, "a long, b long"))
+    rest = rest.unionByName(crowded).distinct().join(stars, ["a", "b"], "left_anti")
     more = written(similar(written(rest, "rest"), docs, sets), "more_links")
     if not more.isEmpty():
         groups = written(components(links.unionByName(more)), "all_groups")
