@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +30,19 @@ UNIT = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 REMEMBERED = 600_000
 
 
+class Known(dict):
+    """The packed piece ids of words met so far; a new word is encoded when it is looked up."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+
+    def __missing__(self, unit: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[unit] = found = array("i", self.pieces.best_path(unit)).tobytes()
+        return found
+
+
 class Pieces:
     """The pieces, scores and byte fallback of a SentencePiece model file.
 
@@ -57,53 +71,51 @@ class Pieces:
             self.texts[i] = piece.replace(SPACE, " ").encode()
             self.automaton.add_word(piece, (i, len(piece), -math.log(3 - score) if ranks else score))
         self.automaton.make_automaton()
-        self.single = {p for p in self.automaton if len(p) == 1}
         self.worst = min(v[2] for v in self.automaton.values()) - 10
-        self.known: dict[str, bytes] = {}
+        self.known = Known(self)
 
     def best_path(self, unit: str) -> list[int]:
-        """Ids of the pieces with the highest total score that make up ``unit``."""
+        """Ids of the pieces with the highest total score that make up ``unit``.
+
+        Only a unit that pieces alone cannot make up is partly spelled in bytes.
+        """
         size = len(unit)
-        best = [-math.inf] * (size + 1)
-        best[0] = 0.0
-        came = [None] * (size + 1)
-        covered = self.single.issuperset(unit)
-        done = 0
+        # best[i] belongs to the text up to and with character i; the last entry, also best[-1], to no text.
+        best = [-math.inf] * size + [0.0]
+        came: list[tuple | None] = [None] * size
         for end, match in self.automaton.iter(unit):
-            if not covered and end > done:
-                self._spell(unit, best, done, end)
-                done = end
-            end += 1
-            total = best[end - match[1]] + match[2]
+            _, length, score = match
+            total = best[end - length] + score
             if total > best[end]:
                 best[end] = total
                 came[end] = match
-        if not covered:
-            self._spell(unit, best, done, size)
+        if came[-1] is None:
+            self._spell(unit, best, came)
         path: list[int] = []
-        while size:
-            if match := came[size]:
+        at = size - 1
+        while at >= 0:
+            if match := came[at]:
                 path.append(match[0])
-                size -= match[1]
+                at -= match[1]
             else:
-                path.extend(self.byte[b] for b in reversed(unit[size - 1].encode()))
-                size -= 1
-        return path[::-1]
-
-    def _spell(self, unit: str, best: list[float], done: int, upto: int) -> None:
-        """Reach the positions after characters without a piece of their own by bytes."""
-        for j in range(done + 1, upto + 1):
-            if best[j] == -math.inf:
-                best[j] = best[j - 1] + self.worst * len(unit[j - 1].encode())
-
-    def _unit(self, unit: str) -> bytes:
-        found = self.known.get(unit)
-        if found is None:
-            found = np.array(self.best_path(unit), np.int32).tobytes()
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[unit] = found
-        return found
+                path.extend(self.byte[b] for b in reversed(unit[at].encode()))
+                at -= 1
+        path.reverse()
+        return path
+
+    def _spell(self, unit: str, best: list[float], came: list[tuple | None]) -> None:
+        """Find the best path again, reaching by bytes each character that no piece reaches."""
+        matches: list[list[tuple]] = [[] for _ in unit]
+        for end, match in self.automaton.iter(unit):
+            matches[end].append(match)
+        for end, found in enumerate(matches):
+            for match in found:
+                total = best[end - match[1]] + match[2]
+                if total > best[end]:
+                    best[end] = total
+                    came[end] = match
+            if best[end] == -math.inf:
+                best[end] = best[end - 1] + self.worst * len(unit[end].encode())
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; an empty text has none."""
@@ -111,7 +123,7 @@ class Pieces:
             return np.zeros(0, np.int32)
         # A mark that the text itself holds is spelled in bytes, to tell it from a space.
         parts, mark = text.split(SPACE), np.array([self.byte[b] for b in SPACE.encode()], np.int32).tobytes()
-        encoded = [b"".join(map(self._unit, UNIT.findall((SPACE if i == 0 else "") + part.replace(" ", SPACE))))
+        encoded = [b"".join(map(self.known.__getitem__, UNIT.findall((SPACE if i == 0 else "") + part.replace(" ", SPACE))))
                    for i, part in enumerate(parts)]
         return np.frombuffer(mark.join(encoded), np.int32)
 
