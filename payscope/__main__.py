@@ -3,6 +3,7 @@
     python -m payscope --list
     python -m payscope currency_performance /data/tables            # show rows
     python -m payscope merchant_performance /data/tables /out/mp    # write Parquet
+    python -m payscope --gate validate_payments /data/tables        # fail on any violation
 
 The output folder must not exist yet; nothing is overwritten.
 """
@@ -15,6 +16,7 @@ import pkgutil
 import sys
 
 import payscope.jobs
+from payscope.operators.quality import gate
 from payscope.session import build_session
 
 
@@ -40,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="Parquet folder to create")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without output")
+    parser.add_argument("--gate", action="store_true",
+                        help="fail, naming the failed rules, unless the job's checks all pass")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -49,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing tables_dir: {args.job}")
     spark = build_session(app_name=f"payscope-{args.job}")
     df = jobs[args.job](spark, args.tables_dir)
+    if args.gate:
+        gate(df, args.job)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:

@@ -10,6 +10,7 @@ from payscope.plans.model import train_and_score
 from payscope.session import folder_key, job_dir
 from payscope.operators import currency, disputes, features
 from payscope.sources.tables import Tables
+from payscope.storage import Versions
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +26,11 @@ def risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.risk_scoring(_features(spark, tables_dir))
+    """Score every payment and store the scores, partitioned by month, as a new version."""
+    scored = features.scored_payments(_features(spark, tables_dir))
+    folder = Versions(spark, job_dir(spark, f"scored_payments/{folder_key(tables_dir)}")).write(
+        {"scores": lambda path: scored.write.partitionBy("transaction_month").parquet(path)})
+    return spark.read.schema(scored.schema).parquet(f"{folder}/scores").drop("transaction_month")
 
 
 def payment_propensities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +88,16 @@ def assign_dispute_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_dispute_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the updated disputes and the updates of unknown disputes; return the former.
+
+    Each run starts from the delivered disputes, so a rerun stores the same rows.
+    """
     t = Tables(spark, tables_dir)
-    return disputes.apply_dispute_updates(t.disputes, t.dispute_updates)
+    updated = disputes.apply_dispute_updates(t.disputes, t.dispute_updates)
+    folder = Versions(spark, job_dir(spark, f"dispute_updates/{folder_key(tables_dir)}")).write({
+        "disputes": updated,
+        "unknown_updates": disputes.unknown_dispute_updates(t.disputes, t.dispute_updates)})
+    return spark.read.schema(updated.schema).parquet(f"{folder}/disputes")
 
 
 def expected_currency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payscope.session import folder_key, job_dir
 from payscope.sources import loader, payment_files
 from payscope.sources.tables import Tables
+from payscope.storage import Versions
 
 
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,8 +17,17 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_payment_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the valid delivered payments and the rejected lines; return the upserted table.
+
+    The payments table itself is not rewritten: the stored winning lines
+    replace its rows when it is read. A rerun stores the same rows.
+    """
     t = Tables(spark, tables_dir)
-    return payment_files.ingest_payment_files(t.payments, t.payment_files)
+    winners = payment_files.latest_valid_lines(t.payment_files)
+    folder = Versions(spark, job_dir(spark, f"payment_files/{folder_key(tables_dir)}")).write({
+        "winners": winners, "quarantine": payment_files.quarantine_lines(t.payment_files)})
+    return payment_files.upsert_payments(
+        t.payments, spark.read.schema(winners.schema).parquet(f"{folder}/winners"))
 
 
 def quarantine_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,8 +137,10 @@ def analysis_table(loaded: LoadedTables) -> DataFrame:
     """Every keyed payment left-joined to merchants, customers and disputes.
 
     Unmatched attributes stay null; adds the month key, outcome flags, money
-    columns, ``fraud_amount`` and the dispute defaults. The join keys are
-    unique after loading, so no payment is multiplied.
+    columns, ``fraud_amount`` and the dispute defaults. Only loaded disputes
+    count: one on a payment with an unknown merchant or customer was rejected
+    with it. The join keys are unique after loading, so no payment is
+    multiplied; :func:`payscope.operators.quality.assert_joinable` checks it.
     """
     from payscope.sources.schemas import PAYMENTS
 
@@ -148,6 +150,8 @@ def analysis_table(loaded: LoadedTables) -> DataFrame:
     df = loaded.payments_keyed.join(disputes, "payment_id", "left")
     df = loaded.join_dimension(df, merchants, "merchant_id", "left")
     df = loaded.join_dimension(df, customers, "customer_id", "left")
+    known = F.col("merchant_name").isNotNull() & F.col("customer_country").isNotNull()
+    df = df.withColumns({c: F.when(known, F.col(c)) for c in DISPUTE_COLUMNS})
     df = (df.withColumn("transaction_month", F.date_format("transaction_timestamp", "yyyy-MM"))
           .transform(with_outcome_flags).transform(with_approved_money)
           .transform(with_fraud_amount).transform(fill_dispute_defaults))

@@ -146,11 +146,17 @@ def step_up_required(method: Column, score: Column, threshold: int = STEP_UP_SCO
 
 def risk_scoring(features: DataFrame) -> DataFrame:
     """Rule risk score, step-up need and decision per payment."""
+    return scored_payments(features).drop("transaction_month")
+
+
+def scored_payments(features: DataFrame) -> DataFrame:
+    """:func:`risk_scoring` with each payment's month, by which the stored scores are partitioned."""
     df = with_risk_score(features)
     return df.select("payment_id", "risk_score",
                      step_up_required(F.col("payment_method"), F.col("risk_score"))
                      .alias("step_up_required"),
-                     decision(F.col("risk_score")).alias("decision"))
+                     decision(F.col("risk_score")).alias("decision"),
+                     F.date_format("transaction_timestamp", "yyyy-MM").alias("transaction_month"))
 
 
 def _d(x: str) -> Column:

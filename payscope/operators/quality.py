@@ -22,7 +22,7 @@ from payscope.functions.measures import count_if
 from payscope.functions.rules import expected_fee
 from payscope.functions.skew import skew_safe_join
 from payscope.sources.schemas import DEFAULT_MAX_LENGTH, MAX_LENGTHS, NULLABLE
-from payscope.sources.star import complete
+from payscope.sources.star import LoadedTables, complete
 
 YEAR_START = dt.datetime(2025, 1, 1, 0, 0, 0)
 YEAR_END = dt.datetime(2025, 12, 31, 23, 59, 59)
@@ -79,6 +79,21 @@ def assert_checks_pass(report: DataFrame, what: str) -> DataFrame:
     return report
 
 
+def gate(report: DataFrame, what: str) -> DataFrame:
+    """Raise when any row of a check's report fails; else return the report.
+
+    Works on every report of this module: observed against expected values,
+    violations per rule, and repeated keys per join.
+    """
+    if "passed" in report.columns:
+        return assert_checks_pass(report, what)
+    if "violating_keys" in report.columns:
+        return assert_no_violations(report, what, "violating_keys", "join_name")
+    if not {"rule", "violations"} <= set(report.columns):
+        raise ValueError(f"{what} is no report of checks")
+    return assert_no_violations(report, what)
+
+
 # --- dimension checks -------------------------------------------------------
 
 def _with_extra_copies(df: DataFrame, key: str) -> tuple[DataFrame, Column]:
@@ -314,6 +329,12 @@ def join_cardinality_check(p: DataFrame, m: DataFrame, c: DataFrame, d: DataFram
     return merchants.unionByName(customers).unionByName(disputes)
 
 
+def assert_joinable(loaded: LoadedTables) -> None:
+    """Raise when a key repeats that would multiply payments in the analysis joins."""
+    gate(join_cardinality_check(loaded.payments_keyed, loaded.merchants, loaded.customers,
+                                loaded.disputes_keyed), "analysis joins")
+
+
 def checked_join(left: DataFrame, right: DataFrame, on: str, how: str = "left",
                  cardinality: str = "many_to_one") -> DataFrame:
     """Join that raises unless the keys have the promised cardinality.

@@ -136,7 +136,7 @@ analysis AS (
     FROM keyed_payments p
     LEFT JOIN loaded_merchants m ON p.merchant_id = m.merchant_id
     LEFT JOIN loaded_customers c ON p.customer_id = c.customer_id
-    LEFT JOIN keyed_disputes d ON p.payment_id = d.payment_id
+    LEFT JOIN loaded_disputes d ON p.payment_id = d.payment_id
 ),
 monthly_summary_rows AS (
     SELECT transaction_month, CAST(count(*) AS BIGINT) AS payment_attempts,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payscope.functions.measures import pct, rounded_ratio
 from payscope.jobs import reports as jobs
 from payscope.jobs.common import analysis, enriched
+from payscope.jobs.quality import check_analysis_run
 from payscope.operators import disputes as dis
 from payscope.operators import features as fe
 from payscope.operators.quality import ValidationError, checked_join, key_repeats, validate_disputes
@@ -223,12 +224,15 @@ def test_investigation_reasons_and_order(spark):
 
 def test_inner_and_left_enrichment(spark, tmp_path):
     payments = [dict(payment_id="P1"), dict(payment_id="P2", merchant_id="M404")]
-    folder = write_tables(spark, str(tmp_path), payments=payments)
+    disputes = [dict(dispute_id="D1", payment_id="P1"), dict(dispute_id="D2", payment_id="P2")]
+    folder = write_tables(spark, str(tmp_path), payments=payments, disputes=disputes)
     assert [r.payment_id for r in enriched(spark, folder).collect()] == ["P1"]
     rows = {r.payment_id: r for r in analysis(spark, folder).collect()}
     assert set(rows) == {"P1", "P2"} and rows["P2"].merchant_name is None
     assert rows["P1"].dispute_status == "Lost" and rows["P2"].dispute_status == "No Dispute"
-    assert rows["P2"].disputed_amount == Decimal("0.00")
+    assert rows["P2"].disputed_amount == Decimal("0.00") and rows["P2"].has_dispute == 0
+    checks = {r.check_name: r for r in check_analysis_run(spark, folder).collect()}
+    assert checks["flagged_disputes"].passed and checks["flagged_disputes"].observed == 1
 
 
 def test_checked_join_refuses_repeated_keys(spark):
