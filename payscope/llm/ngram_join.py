@@ -34,6 +34,8 @@ PERCENT = 80
 TASK_ENTRIES = 2_000_000
 #: Entries with more sets than this are dear: only sets that need them are joined on them.
 DEAR = 50
+#: Entries with more sets than this compare profiles in blocks instead of making all pairs first.
+CROWDED = 8
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -151,8 +153,8 @@ def shared_entries(docs: DataFrame, text_col: str, parts: int) -> DataFrame:
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of about size / 4 buckets."""
-    buckets = 1 << max(len(shingles).bit_length() - 3, 0)
+    """How many shingles fall into each of about as many buckets."""
+    buckets = 1 << max(len(shingles).bit_length() - 1, 0)
     return np.bincount((shingles & U64(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint16).tobytes()
 
 
@@ -260,7 +262,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     split = (needed.groupBy("entry").agg(F.min("component").alias("first"), F.max("component").alias("last"))
              .where("first < last").select("entry", "first"))
     open_entries = written(needed.join(split, "entry"), "open")
-    few, many = open_entries.where(F.col("n") <= DEAR), open_entries.where(F.col("n") > DEAR)
+    few, many = open_entries.where(F.col("n") <= CROWDED), open_entries.where(F.col("n") > CROWDED)
     outside = few.where("component <> first").select(
         "entry", F.col("set_key").alias("x"), F.col("component").alias("group"))
     rest = (outside.join(few.select("entry", F.col("set_key").alias("y"), "component"), "entry")
