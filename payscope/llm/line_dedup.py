@@ -18,20 +18,16 @@ SHINGLE = 8
 BANDS, ROWS = 8, 3
 
 
-def sampled_hashes(lines: DataFrame) -> DataFrame:
-    """One row (line, h) for about a quarter of each line's shingles.
-
-    Which shingles are taken depends on their hash alone, so lines share the
-    sample as they share the text. A line of 20 characters has three on
-    average; the few lines without any are compared exactly only. Positions
-    are exploded and cut from bytes, which stays in generated code; an array
-    function would be many times slower.
+def shingle_hashes(lines: DataFrame) -> DataFrame:
+    """One row (line, h) for every shingle of each line.
+
+    Positions are exploded and cut from bytes, which stays in generated code; an
+    array function would be many times slower.
     """
     wide = lines.select("line", F.lower("content").cast("binary").alias("wide"))
     last = F.greatest(F.octet_length("wide") - (SHINGLE - 1), F.lit(1))
     return (wide.select("line", "wide", F.explode(F.sequence(F.lit(1), last)).alias("at"))
-            .select("line", F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).alias("h"))
-            .where(F.col("h").bitwiseAND(F.lit(3)) == 0))
+            .select("line", F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).alias("h")))
 
 
 def shingle_set(line: Column) -> Column:
@@ -56,7 +52,7 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     band's least, so a band gives no more pairs than it has lines.
     """
     constants = [((i * 0x9E3779B1 + 0x7F4A7C15) & 0xFFFFFFFF) - (1 << 31) for i in range(BANDS * ROWS)]
-    least = sampled_hashes(lines).groupBy("line").agg(*(
+    least = shingle_hashes(lines).groupBy("line").agg(*(
         F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(constants)))
     bands = written(least.select("line", F.explode(F.array(*(
         F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))).alias("band")),
