@@ -29,18 +29,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return line_dedup.without_repeats(docs)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a key of its own, since ids may be repeated or null."""
+    return written(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "keyed")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-copies, the document with the least id stays; repeated rows count once."""
-    groups = ngram_join.near_copies(docs)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-copies, repeated rows included, one row with the least id stays."""
+    rows = keyed(docs)
+    groups = ngram_join.near_copies(rows, "key", "doc.text").select(F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))
+    kept = (groups.join(rows.select("key", F.col("doc.doc_id").alias("id")), "key")
+            .groupBy("component_id").agg(first.alias("first")).select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up a twentieth or more go."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    gone = decontamination.contamination(docs, items).where("contaminated").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    gone = (decontamination.contamination(rows, items, id_col="key", text_col="doc.text")
+            .where("contaminated").select(F.col("doc_id").alias("key")))
+    return rows.join(gone, "key", "left_anti").select("doc.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
