@@ -1,8 +1,8 @@
 """Remove lines that repeat, exactly or nearly, across a text collection.
 
 Lines are compared by the Jaccard similarity of their character shingles.
-MinHash bands propose pairs, the exact similarity decides, and connected lines
-form a group of which the first occurrence stays. Only DataFrame functions are
+Lines that share a MinHash band are compared, the exact similarity decides, and
+connected lines form a group of which the first occurrence stays. Only DataFrame functions are
 used.
 """
 
@@ -16,18 +16,28 @@ from payscope.llm.shared import written
 
 SHINGLE = 8
 BANDS, ROWS = 8, 3
+#: Sketches have so many words of 64 bits (a power of two).
+SKETCH = 16
+#: A band that spans several groups has so many hubs, and is then compared in blocks of about so many lines.
+HUBS, BLOCK = 8, 1000
 
 
 def shingle_hashes(lines: DataFrame) -> DataFrame:
-    """One row (line, h) for every shingle of each line.
+    """One row (line, size, h) for every shingle of each line; ``size`` is no less than their number.
 
     Positions are exploded and cut from bytes, which stays in generated code; an
-    array function would be many times slower.
+    array function would be many times slower. Of a shingle with characters of
+    several bytes, the first ``SHINGLE`` bytes are hashed.
     """
-    wide = lines.select("line", F.lower("content").cast("binary").alias("wide"))
-    last = F.greatest(F.octet_length("wide") - (SHINGLE - 1), F.lit(1))
-    return (wide.select("line", "wide", F.explode(F.sequence(F.lit(1), last)).alias("at"))
-            .select("line", F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).alias("h")))
+    text = F.lower("content")
+    last = F.octet_length(text) - F.octet_length(F.substring(text, -SHINGLE, SHINGLE)) + 1
+    wide = lines.select("line", text.cast("binary").alias("wide"), last.alias("last"),
+                        (F.octet_length(text) == F.char_length(text)).alias("plain"))
+    inside = F.substring("wide", F.col("at"), F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+    return (wide.select("line", "wide", "plain", F.explode(F.sequence(F.lit(1), "last")).alias("at"))
+            .where(F.col("plain") | ~inside)
+            .select("line", F.octet_length("wide").alias("size"),
+                    F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).alias("h")))
 
 
 def shingle_set(line: Column) -> Column:
@@ -44,12 +54,11 @@ def occurrences(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -
             .withColumn("line", F.xxhash64("content")))
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line hashes that share a band of MinHash values.
+def line_bands(lines: DataFrame) -> DataFrame:
+    """(line, band) for every band of MinHash values that at least two lines share.
 
     Each MinHash takes the shingle hash nearest to its own constant, which is
-    the least one after an exclusive or. Every line of a band is paired with the
-    band's least, so a band gives no more pairs than it has lines.
+    the least one after an exclusive or.
     """
     constants = [((i * 0x9E3779B1 + 0x7F4A7C15) & 0xFFFFFFFF) - (1 << 31) for i in range(BANDS * ROWS)]
     least = shingle_hashes(lines).groupBy("line").agg(*(
@@ -57,17 +66,13 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     bands = written(least.select("line", F.explode(F.array(*(
         F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))).alias("band")),
         "bands")
-    shared = (bands.groupBy("band").agg(F.min("line").alias("a"), F.max("line").alias("last"))
-              .where("a < last").drop("last"))
-    return bands.join(shared, "band").where("a < line").select("a", F.col("line").alias("b")).distinct()
+    shared = (bands.groupBy("band").agg(F.min("line").alias("hub"), F.max("line").alias("last"), F.count("*").alias("n"))
+              .where("hub < last").drop("last"))
+    return written(bands.join(shared, "band"), "shared_bands")
 
 
-def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of line hashes whose shingles have at least this Jaccard similarity."""
-    pairs = written(candidate_pairs(lines), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = written(lines.select("line", "content").join(wanted, "line", "left_semi")
-                    .groupBy("line").agg(F.min("content").alias("content")), "candidates")
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (a, b: line hashes) whose shingles have at least this Jaccard similarity."""
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b"))
     # Arrays of one bind the two sets and their sizes, which are then computed once for each pair.
@@ -78,6 +83,89 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
         .select("a", "b")
 
 
+def sketches(texts: DataFrame) -> DataFrame:
+    """(line, size, s0, s1, ...): each bit tells whether an odd number of shingles falls on it.
+
+    ``size`` is no less than the number of shingles.
+    """
+    word = F.shiftright("h", 6).bitwiseAND(F.lit(SKETCH - 1))
+    bit = F.expr("shiftleft(1L, h & 63)")
+    return shingle_hashes(texts.repartition("line")).distinct().groupBy("line", "size").agg(*(
+        F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH)))
+
+
+def may_be_similar(similarity: float) -> Column:
+    """Whether the sketches of x and y allow this similarity: they never differ in more bits than the sets in shingles."""
+    apart = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SKETCH)), F.lit(0))
+    return apart * (1 + similarity) <= (F.col("x.size") + F.col("y.size")) * (1 - similarity) + 1e-6
+
+
+def open_bands(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lines of bands that still span several groups, with ``most``, the group of a line taken at random."""
+    placed = (bands.where("n > 2").join(groups.withColumnRenamed("id", "line"), "line", "left")
+              .select("band", "line", "n", F.coalesce("component", "line").alias("component")))
+    split = (placed.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last"),
+                                        F.min_by("component", F.xxhash64("line", "band")).alias("most"))
+             .where("first < last").select("band", "most"))
+    return placed.join(split, "band")
+
+
+def hub_pairs(lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each line with up to ``HUBS`` lines of its band, so far as sketches allow similarity."""
+    part = F.pmod(F.xxhash64("line", "band"), F.lit(HUBS))
+    hubs = (lines.groupBy("band", part.alias("part")).agg(F.min("line").alias("line"))
+            .join(lines, ["band", "line"]).drop("part"))
+    return (lines.alias("x").join(hubs.alias("y"), (F.col("x.band") == F.col("y.band"))
+                                  & (F.col("x.component") != F.col("y.component")) & may_be_similar(similarity))
+            .select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct())
+
+
+def block_pairs(lines: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of lines that share a band, but no group, and whose sketches allow similarity.
+
+    A band is cut into blocks of about ``BLOCK`` lines, and each pair of blocks
+    is joined by itself, so no task depends on the size of a band.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    cut = lines.withColumn("block", F.pmod("line", blocks))
+    x = cut.where("component <> most").withColumn("i", F.col("block")).withColumn("j", F.explode(every)).alias("x")
+    y = cut.withColumn("j", F.col("block")).withColumn("i", F.explode(every)).alias("y")
+    once = (F.col("y.component") == F.col("y.most")) | (F.col("x.line") < F.col("y.line"))
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.i") == F.col("y.i"))
+                   & (F.col("x.j") == F.col("y.j")) & (F.col("x.component") != F.col("y.component"))
+                   & once & may_be_similar(similarity))
+            .select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct())
+
+
+def similar_groups(lines: DataFrame, similarity: float) -> DataFrame:
+    """(id, component) of the line hashes that are linked by similarity.
+
+    Every line of a band is compared with the band's least. Where that leaves
+    several groups, lines are compared with more hubs, which joins the large
+    groups, and then all that remain apart with each other.
+    """
+    bands = line_bands(lines)
+    texts = written(lines.select("line", "content").join(bands.select("line").distinct(), "line", "left_semi")
+                    .groupBy("line").agg(F.min("content").alias("content")), "candidates")
+    pairs = written(bands.where("hub < line").select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct(),
+                    "pairs")
+    links = written(similar_pairs(pairs, texts, similarity), "links")
+    groups = written(components(links), "groups")
+    apart = written(open_bands(bands, groups), "open_bands")
+    if apart.isEmpty():
+        return groups
+    marks = written(sketches(texts.join(apart.select("line").distinct(), "line", "left_semi")), "sketches")
+    for further in (hub_pairs, block_pairs):
+        pairs = written(further(apart.join(marks, "line"), similarity), "further_pairs")
+        more = written(similar_pairs(pairs, texts, similarity), "further_links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = written(components(links), "groups")
+            apart = written(open_bands(bands, groups), "open_bands")
+    return groups
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    similarity: float = 0.8, least_chars: int = 20) -> DataFrame:
     """Every line that repeats an earlier one, and the line that stays for it.
@@ -90,7 +178,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if least_chars < SHINGLE:
         raise ValueError(f"lines need at least {SHINGLE} characters to be compared")
     lines = occurrences(docs, id_col, text_col, least_chars)
-    groups = components(similar_lines(lines, similarity)).withColumnRenamed("id", "line")
+    groups = similar_groups(lines, similarity).withColumnRenamed("id", "line")
     placed = written(lines.select("document", "doc_id", "line_no", "line").distinct()
                      .join(groups, "line", "left")
                      .select("document", "doc_id", "line_no", F.coalesce("component", "line").alias("component")),
