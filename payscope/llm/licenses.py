@@ -1,19 +1,32 @@
 """Licences of files: text similarity to known notices, then inheritance along directories.
 
-Lines that speak of a licence are compared with templates by the cosine of
-their TF-IDF vectors. A file without a notice of its own takes the licence of
+Whole licence files, blocks of text such as a header comment, and single lines
+that speak of a licence are compared with licence texts and standard notices by
+the cosine of their TF-IDF vectors. A file without a notice of its own takes the licence of
 the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.llm.shared import written
 
-#: Notices by SPDX identifier.
+_GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0}General "
+        "Public License as published by the Free Software Foundation; either version {1} of the License, or (at your "
+        "option) any later version. ")
+_GNU_REST = ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+             "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public "
+             "License for more details. You should have received a copy of the GNU {0}General Public License along "
+             "with this program.")
+#: Notices and whole licence texts by SPDX identifier.
 TEMPLATES = [
+    *((name, _GNU.format(kind, version) + rest.format(kind)) for rest in ("", _GNU_REST)
+      for name, kind, version in (("GPL-2.0", "", 2), ("GPL-3.0", "", 3), ("LGPL-3.0", "Lesser ", 3))),
+    *((path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -34,7 +47,7 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under the CC0 1.0 Universal license."),
 ]
-NOTICE = r"(?i)licen[cs]e|permission is hereby granted|redistribution and use|free software|public domain"
+NOTICE = r"(?i)licen[cs]e|permission is hereby granted|permission to use, copy|redistribution and use|free software|public domain"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 
 
@@ -81,14 +94,19 @@ def scan_licences(files: DataFrame, id_col: str = "file_id", path_col: str = "pa
     give it the closest match.
     """
     source = files.select(F.col(id_col).alias("file_id"), F.col(path_col).alias("path"), F.col(text_col).alias("text"))
+    pieces = F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n|\*/"))
+    whole = F.when(F.col("path").rlike(LICENCE_FILE) & F.col("text").rlike(NOTICE), F.col("text"))
     found = written(source.select(
-        F.monotonically_increasing_id().alias("row"), "file_id", "path",
-        F.array_distinct(F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))).alias("notices")), "notices")
-    lines = found.select("row", F.explode("notices").alias("notice"))
-    matched = notice_licences(written(lines.select("notice").distinct(), "distinct_notices"), least_similarity)
-    own = written(lines.join(matched, "notice").groupBy("row")
-                  .agg(F.max(F.struct("similarity", "licence")).alias("own")), "own")
-    files = found.drop("notices").join(own, "row", "left") \
+        F.monotonically_increasing_id().alias("row"), "file_id", "path", whole.alias("whole"),
+        F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(NOTICE))).alias("notices")), "notices")
+    notices = found.select("row", F.explode("notices").alias("notice"), F.lit(False).alias("whole")).unionByName(
+        found.where("whole is not null").select("row", F.col("whole").alias("notice"), F.lit(True).alias("whole")))
+    matched = notice_licences(written(notices.select("notice").distinct(), "distinct_notices"), least_similarity)
+    # A licence file that is a known text as a whole is that licence, whatever notices it quotes.
+    own = written(notices.join(matched, "notice").groupBy("row")
+                  .agg(F.max(F.struct("whole", "similarity", "licence")).alias("best"))
+                  .select("row", F.struct("best.similarity", "best.licence").alias("own")), "own")
+    files = found.drop("notices", "whole").join(own, "row", "left") \
         .withColumn("directory", F.regexp_replace("path", "/?[^/]*$", ""))
     licensed = written(files.where(F.col("own").isNotNull() & F.col("path").rlike(LICENCE_FILE))
                        .groupBy(F.col("directory").alias("above")).agg(F.max("own").alias("given")), "licensed")
