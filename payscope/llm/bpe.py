@@ -32,7 +32,9 @@ PLAIN = re.compile("[!-~\xa1-\xff]+")
 #: A symbol that ends its word is another symbol than the same one within a word.
 FINAL = 0x400
 #: Chunks and token pairs that a worker keeps; longer chunks are encoded each time.
-REMEMBERED_CHUNKS, LONGEST_REMEMBERED, REMEMBERED_PAIRS = 600_000, 64, 1_000_000
+REMEMBERED_CHUNKS, LONGEST_REMEMBERED, REMEMBERED_PAIRS = 400_000, 64, 500_000
+#: Texts that a worker turns into a batch.
+ROWS = 500
 
 
 class Fits(dict):
@@ -118,7 +120,7 @@ class Merges:
 
         encoded = [f"{name} ".encode() for name in names]
         self.text = np.frombuffer(b"".join(encoded), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])])
+        self.offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])]).astype(np.int32)
 
     def compatible(self, left: int, right: int, before: int | None = None) -> bool:
         """Whether no merge across the seam of two tokens comes before those that made them.
@@ -182,18 +184,19 @@ class Merges:
             self.known[chunk] = packed
         return packed
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> bytes:
+        """Packed tokens of a whole text."""
         known = self.known
-        return np.frombuffer(b"".join([known.get(c) or self.chunk(c) for c in CHUNK.findall(text)]), np.int32)
+        return b"".join([known.get(c) or self.chunk(c) for c in CHUNK.findall(text)])
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The texts of several token sequences; text i has ids ``bounds[i]`` to ``bounds[i + 1]``."""
-        sizes = self.offsets[ids + 1] - self.offsets[ids]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.text[np.repeat(self.offsets[ids] - ends[:-1], sizes) + np.arange(ends[-1])]
-        cuts = ends[bounds]
-        # Tokens are parted by a space, so the last one's goes.
-        return pa.array([data[a:b].tobytes()[:-1].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.string())
+    def decode(self, packed: bytes) -> str:
+        """The tokens as the vocabulary spells them, parted by spaces."""
+        ids = np.frombuffer(packed, "<i4")
+        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(starts - ends + sizes, sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.text[places[:-1]].tobytes().decode()
 
 
 @lru_cache(maxsize=1)
@@ -205,50 +208,43 @@ def default_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that a worker holds little besides its tables."""
+    for b in batches:
+        for first in range(0, len(b), ROWS):
+            yield b.slice(first, ROWS)
+
+
 def encode(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids", file: str | None = None) -> DataFrame:
     """Add each whole text's token ids as ``ids_col`` (a column of that name is replaced).
 
-    ``file`` must be readable on every machine (default: word_bpe_49k.json in
-    the folder named by TOKENIZER_DIR). A null or blank text has no ids. The
-    file's special tokens count as such where a text spells them. All other
-    columns and repeated rows stay as they are.
+    Ids are packed as little-endian 32-bit numbers, the form in which training
+    reads them. ``file`` must be readable on every machine (default:
+    word_bpe_49k.json in the folder named by TOKENIZER_DIR). A null or blank
+    text has no ids. The file's special tokens count as such where a text
+    spells them. All other columns and repeated rows stay as they are.
     """
     file = file or default_file()
     source = docs.drop(ids_col)
-    schema = T.StructType([*source.schema, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*source.schema, T.StructField(ids_col, T.BinaryType())])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _batches(batches):
             ids = [merges(file).encode(t.as_py() or "") for t in b.column(text_col)]
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.int32), *ids])
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.ListArray.from_arrays(bounds, values)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(ids, pa.binary())], names=schema.names)
 
     return source.mapInArrow(encoded, schema)
 
 
-#: Tokens that are decoded at once, which bounds a worker's memory; a longer text is decoded by itself.
-DECODED_TOKENS = 1 << 20
-
-
 def decode(encoded: DataFrame, ids_col: str = "token_ids", text_col: str = "text", file: str | None = None) -> DataFrame:
-    """Add the tokens of each row's ids, joined by spaces, as ``text_col`` (null or no ids: empty)."""
+    """Add the tokens of each row's packed ids, joined by spaces, as ``text_col`` (null or no ids: empty)."""
     file = file or default_file()
     source = encoded.drop(text_col)
     schema = T.StructType([*source.schema, T.StructField(text_col, T.StringType())])
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            lists = b.column(ids_col)
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            texts, first = [], 0
-            while first < len(lists):
-                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + DECODED_TOKENS, "right")) - 1)
-                own = bounds[first:last + 1]
-                texts.append(merges(file).decode(ids[own[0]:own[-1]], own - own[0]))
-                first = last
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.concat_arrays([pa.array([], pa.string()), *texts])],
-                                             names=schema.names)
+        for b in _batches(batches):
+            texts = [merges(file).decode(i.as_py() or b"") for i in b.column(ids_col)]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return source.mapInArrow(decoded, schema)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,13 +73,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
                           (F.coalesce("original", F.lit("")) == F.col("text")).alias("round_trip"))
 
 
-@F.pandas_udf("string")
-def _packed_sha256(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda row: hashlib.sha256(np.asarray(row, "<u4").tobytes()).hexdigest())
-
-
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's byte-pair tokens, and the digest of the text they decode to."""
     decoded = bpe.decode(bpe.encode(_table(spark, tables_dir, "documents").select("doc_id", "text")))
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          _packed_sha256("token_ids").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    return decoded.select("doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -32,7 +32,7 @@ def test_tokens_match_the_tokenizers_library(spark):
     back = bpe.decode(bpe.encode(docs)).collect()
     library = Tokenizer.from_file(bpe.default_file())
     expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert Counter((r.doc_id, tuple(r.token_ids), r.text, r.ids) for r in back) == Counter(
+    assert Counter((r.doc_id, tuple(np.frombuffer(r.token_ids, '<i4').tolist()), r.text, r.ids) for r in back) == Counter(
         (i if i % 9 else None, tuple(ids), library.decode(ids, skip_special_tokens=False), 1)
         for i, ids in enumerate(expected))
     assert bpe.decode(bpe.encode(docs.limit(0))).count() == 0
@@ -44,7 +44,7 @@ def test_every_token_and_pair_is_merged_as_the_library_does():
     rng = random.Random(2)
     texts = names[::7] + [rng.choice(names) + rng.choice(names) for _ in range(5000)]
     for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
-        assert own.encode(text).tolist() == found.ids
+        assert np.frombuffer(own.encode(text), '<i4').tolist() == found.ids
 
 
 def test_hard_negatives_match_all_scores(spark):
