@@ -46,7 +46,8 @@ def decline_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def authorisation_outcome_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.authorisation_outcome_rules(Tables(spark, tables_dir).payments)
+    t = Tables(spark, tables_dir)
+    return features.authorisation_outcome_rules(t.payments, t.authorisation_events)
 
 
 def dispute_eligible_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

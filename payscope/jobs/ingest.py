@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payscope.plans.restatement import refresh
 from payscope.session import folder_key, job_dir
 from payscope.sources import loader, payment_files
 from payscope.sources.tables import Tables
@@ -30,6 +31,11 @@ def ingest_payment_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.payments, spark.read.schema(winners.schema).parquet(f"{folder}/winners"))
 
 
+def restate_monthly_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh all tables from the deliveries of the folder and compare each month's results."""
+    return refresh(Tables(spark, tables_dir), job_dir(spark, f"refresh/{folder_key(tables_dir)}"))
+
+
 def quarantine_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_files.quarantine_lines(Tables(spark, tables_dir).payment_files)
 

@@ -56,6 +56,11 @@ def validate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_payments(t.payments, t.merchants, t.customers)
 
 
+def delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.delivery_quality(t.payment_files, t.merchants, t.customers)
+
+
 def validate_disputes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return quality.validate_disputes(t.disputes, t.payments)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.jobs.common import enriched
+from payscope.plans import decisions
 from payscope.plans import reports as r
 
 
@@ -110,3 +111,15 @@ def merchant_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.refund_summary(enriched(spark, tables_dir))
+
+
+def recovered_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.recovered_declines(enriched(spark, tables_dir))
+
+
+def risk_policy_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.risk_policy_impact(enriched(spark, tables_dir))
+
+
+def dispute_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.dispute_cohorts(enriched(spark, tables_dir))

@@ -58,6 +58,27 @@ def payment_velocity(p: DataFrame, key: str = "customer_id", ts: str = "transact
                     (F.col("_earlier") + F.col("_tied")).cast("int").alias("velocity_1h")))
 
 
+def with_velocity(df: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Add :func:`payment_velocity` as ``velocity_1h`` to payments with unique ids and no null keys.
+
+    The rows themselves go through its window, so they are neither computed
+    twice nor joined back; the copies that only lend context carry no columns.
+    """
+    span = window_seconds * 1_000_000
+    whole = F.struct(*[c for c in df.columns if c != "velocity_1h"])
+    rows = df.select("customer_id", "payment_id", epoch_micros(F.col("transaction_timestamp")).alias("_us"), whole.alias("_row"))
+    part = F.floor(F.col("_us") / F.lit(span))
+    nothing = F.lit(None).cast(rows.schema["_row"].dataType)
+    copies = F.inline(F.array(F.struct(part.alias("_part"), F.col("_row").alias("_own")),
+                              F.struct((part + 1).alias("_part"), nothing.alias("_own"))))
+    rows = rows.select("customer_id", "payment_id", "_us", copies).repartition("customer_id", "_part")
+    tied = F.row_number().over(Window.partitionBy("customer_id", "_part", "_us").orderBy("payment_id"))
+    earlier = F.count(F.lit(1)).over(
+        Window.partitionBy("customer_id", "_part").orderBy("_us").rangeBetween(-span, -1))
+    return (rows.withColumn("_tied", tied).withColumn("_earlier", earlier).where("_own is not null")
+            .select("_own.*", (F.col("_earlier") + F.col("_tied")).cast("int").alias("velocity_1h")))
+
+
 def _signals(df: DataFrame, caps: dict[str, float], share: Decimal,
              risky: tuple[str, ...], months: tuple[int, ...], new_days: int) -> DataFrame:
     ts = F.col("transaction_timestamp")
@@ -100,9 +121,14 @@ def feature_table(loaded: LoadedTables, caps: dict[str, float] = INDUSTRY_AMOUNT
     pays = loaded.payments_keyed.withColumnRenamed("velocity_1h", "stored_velocity_1h")
     df = loaded.join_dimension(pays, m, "merchant_id")
     df = loaded.join_dimension(df, c, "customer_id")
-    vel = payment_velocity(df.select("payment_id", "customer_id", "transaction_timestamp"))
-    df = df.join(vel.select("payment_id", "velocity_1h"), "payment_id")
-    return _signals(df, caps, share, risky, months, new_days)
+    return _signals(with_velocity(df), caps, share, risky, months, new_days)
+
+
+def enriched_risk_scores(e: DataFrame) -> DataFrame:
+    """Enriched payments with the recomputed ``risk_score`` and signals in place of the stored ones."""
+    rows = with_velocity(e.withColumn("risk_category", F.col("merchant_risk_category")))
+    return with_risk_score(_signals(rows, INDUSTRY_AMOUNT_CAPS, HIGH_AMOUNT_SHARE, RISKY_INDUSTRIES,
+                                    SEASONAL_MONTHS, NEW_CUSTOMER_DAYS))
 
 
 def risk_features(features: DataFrame) -> DataFrame:
@@ -214,30 +240,51 @@ def decline_reasons(p: DataFrame) -> DataFrame:
                     flag(F.col("decline_reason") == rule).alias("matches"))
 
 
-#: Reasons given to payments that the issuer had approved; all others label its refusals.
-APPROVED_REASONS = ("Not Applicable", "Risk Block")
+#: What each source calls a failure; of two answers given at the same time the failure counts.
+FAILURES = {"Authentication": "Failed", "Issuer": "Refused"}
 
 
-def authorisation_outcome_rules(p: DataFrame) -> DataFrame:
-    """Authentication result and authorisation status re-derived from observed outcomes.
+def final_answers(events: DataFrame) -> DataFrame:
+    """The answer that stands from each source, one row per payment: the last one given.
 
-    The observed authentication outcome is a successful stored result; the
-    issuer is taken to have approved when the stored reason is ``Not
-    Applicable`` or ``Risk Block``: every other reason labels a refusal, also
-    ``Authentication Failed`` and ``Velocity Limit``. A payment is approved when the issuer approved and the
-    decision is not ``Block``; ``Review`` does not decline.
+    Answers may arrive in any order and be corrected later. A repeated answer
+    changes nothing. Of two that contradict each other at the same time the
+    failure stands, since nobody should be charged on a disputed approval.
+    ``*_corrected`` is 1 where a source also gave another answer.
+    """
+    columns = []
+    for source, failure in FAILURES.items():
+        answer = F.struct("responded_at", (F.col("outcome") == failure).alias("failed"), "outcome")
+        own = F.when(F.col("source") == source, answer)
+        outcome = F.when(F.col("source") == source, F.col("outcome"))
+        name = source.lower()
+        columns += [F.max(own)["outcome"].alias(f"{name}_outcome"),
+                    flag(F.min(outcome) != F.max(outcome)).alias(f"{name}_corrected")]
+    return events.groupBy("payment_id").agg(*columns)
+
+
+def authorisation_outcome_rules(p: DataFrame, events: DataFrame) -> DataFrame:
+    """Authentication result and authorisation status of every attempt from the answers to it.
+
+    Without step-up authentication the result is ``Not Attempted``, whatever
+    was answered; with it, ``Successful`` needs a standing success, so an
+    answer that never came counts as ``Failed``. An attempt is ``Approved`` when
+    the issuer's standing answer approves it and the decision is not ``Block``
+    (``Review`` does not decline); without an answer it is ``Declined``. The
+    stored values stand beside them, with 1 where they agree.
     """
-    used = F.col("authentication_used") == 1
-    auth = (F.when(~used, "Not Attempted")
-            .when(F.col("authentication_result") == "Successful", "Successful")
-            .otherwise("Failed"))
-    issuer_ok = F.coalesce(F.col("decline_reason").isin(*APPROVED_REASONS), F.lit(False))
-    status = F.when(issuer_ok & (F.col("decision") != "Block"), "Approved").otherwise("Declined")
-    return p.select(
-        "payment_id", "authentication_used", "authentication_result",
-        auth.alias("rule_authentication_result"),
-        flag(F.col("authentication_result") == auth).alias("authentication_matches"),
-        "decision", "authorisation_status", status.alias("rule_authorisation_status"),
+    rows = p.join(final_answers(events), "payment_id", "left")
+    result = (F.when(F.coalesce(F.col("authentication_used") != 1, F.lit(True)), "Not Attempted")
+              .when(F.col("authentication_outcome") == "Succeeded", "Successful").otherwise("Failed"))
+    allowed = F.coalesce(F.col("decision") != "Block", F.lit(False))
+    status = F.when((F.col("issuer_outcome") == "Approved") & allowed, "Approved").otherwise("Declined")
+    return rows.select(
+        "payment_id", "authentication_used", "authentication_outcome",
+        F.coalesce("authentication_corrected", F.lit(0)).alias("authentication_corrected"), "authentication_result",
+        result.alias("rule_authentication_result"),
+        flag(F.col("authentication_result") == result).alias("authentication_matches"),
+        "decision", "issuer_outcome", F.coalesce("issuer_corrected", F.lit(0)).alias("issuer_corrected"),
+        "authorisation_status", status.alias("rule_authorisation_status"),
         flag(F.col("authorisation_status") == status).alias("status_matches"))
 
 

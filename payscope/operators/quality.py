@@ -18,10 +18,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.functions.measures import count_if
+from payscope.functions.measures import count_if, pct
 from payscope.functions.rules import expected_fee
 from payscope.functions.skew import skew_safe_join
-from payscope.sources.schemas import DEFAULT_MAX_LENGTH, MAX_LENGTHS, NULLABLE
+from payscope.sources.payment_files import parse_lines
+from payscope.sources.schemas import DEFAULT_MAX_LENGTH, MAX_LENGTHS, NULLABLE, PAYMENTS
 from payscope.sources.star import LoadedTables, complete
 
 YEAR_START = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -132,29 +133,24 @@ FLAG_COLUMNS = ["is_new_device", "is_new_customer", "is_cross_border", "country_
                 "authentication_used", "confirmed_fraud"]
 
 
-def validate_payments(p: DataFrame, m: DataFrame, c: DataFrame,
-                      start: dt.datetime = YEAR_START, end: dt.datetime = YEAR_END,
-                      fee_tolerance: float = 0.01) -> DataFrame:
-    """Count payment rows failing each rule of the payment validation."""
-    order = [F.col(x).asc_nulls_first() for x in p.columns]
-    rows = p.withColumn("_pid_copy", F.row_number().over(
-        Window.partitionBy("payment_id").orderBy(*order)))
-    rows = rows.withColumn("_row_copy", F.row_number().over(
-        Window.partitionBy(*p.columns).orderBy(*order)))
+def with_parents(p: DataFrame, m: DataFrame, c: DataFrame, detect_on: DataFrame | None = None) -> DataFrame:
+    """Mark whether each payment's merchant and customer are known, and add the latest account date."""
     known_m = m.select("merchant_id").distinct().withColumn("_known_m", F.lit(True))
     cust = c.groupBy("customer_id").agg(F.max("account_created_at").alias("_latest_account"))
-    rows = skew_safe_join(rows, known_m, "merchant_id", "left", detect_on=p)
-    rows = skew_safe_join(rows, cust.withColumn("_known_c", F.lit(True)), "customer_id", "left",
-                          detect_on=p)
+    rows = skew_safe_join(p, known_m, "merchant_id", "left", detect_on=detect_on)
+    return skew_safe_join(rows, cust.withColumn("_known_c", F.lit(True)), "customer_id", "left", detect_on=detect_on)
+
+
+def payment_rules(start: dt.datetime = YEAR_START, end: dt.datetime = YEAR_END,
+                  fee_tolerance: float = 0.01) -> dict[str, Column]:
+    """What must hold for a single payment row, once :func:`with_parents` has marked it."""
     ts = F.col("transaction_timestamp")
     status = F.col("authorisation_status")
     card_na = (F.col("card_type") == "Not Applicable") & (F.col("card_network") == "Not Applicable")
     flags_ok = reduce(lambda a, b: a & b, [F.col(f).isin(0, 1) for f in FLAG_COLUMNS])
     fee_gap = F.abs(F.col("processing_fee") - expected_fee(F.col("amount")))
-    return rule_report(rows, {
-        "unique_payment_id": F.col("_pid_copy") == 1,
-        "unique_row": F.col("_row_copy") == 1,
-        "no_nulls": complete(p),
+    return {
+        "no_nulls": reduce(lambda a, b: a & b, [F.col(f.name).isNotNull() for f in PAYMENTS.fields]),
         "in_2025": ts.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")),
         "amount_positive": F.col("amount") > 0,
         "fee_not_negative": F.col("processing_fee") >= 0,
@@ -172,7 +168,40 @@ def validate_payments(p: DataFrame, m: DataFrame, c: DataFrame,
         "known_customer": F.col("_known_c").isNotNull(),
         "after_account": F.col("_known_c").isNull()
         | ~(F.col("_latest_account") > F.to_date(ts)),
-    })
+    }
+
+
+def validate_payments(p: DataFrame, m: DataFrame, c: DataFrame,
+                      start: dt.datetime = YEAR_START, end: dt.datetime = YEAR_END,
+                      fee_tolerance: float = 0.01) -> DataFrame:
+    """Count payment rows failing each rule of the payment validation."""
+    order = [F.col(x).asc_nulls_first() for x in p.columns]
+    rows = p.withColumn("_pid_copy", F.row_number().over(
+        Window.partitionBy("payment_id").orderBy(*order)))
+    rows = rows.withColumn("_row_copy", F.row_number().over(
+        Window.partitionBy(*p.columns).orderBy(*order)))
+    return rule_report(with_parents(rows, m, c, detect_on=p), {
+        "unique_payment_id": F.col("_pid_copy") == 1, "unique_row": F.col("_row_copy") == 1,
+        **payment_rules(start, end, fee_tolerance)})
+
+
+def delivery_quality(files: DataFrame, m: DataFrame, c: DataFrame) -> DataFrame:
+    """How many lines of every delivered payment file can be used as they are.
+
+    A line is rejected when it does not parse, and breaks the rules when the
+    payment it describes fails one of :func:`payment_rules`. Lines are summed by
+    delivery within each task; a delivery of headers alone is listed without a
+    quality.
+    """
+    delivery = ["file_name", "received_at"]
+    lines = with_parents(parse_lines(files), m, c)
+    passes = reduce(lambda a, b: a & b, [F.coalesce(rule, F.lit(False)) for rule in payment_rules().values()])
+    valid = F.col("reason").isNull()
+    counts = lines.groupBy(*delivery).agg(
+        F.count(F.lit(1)).alias("data_lines"), count_if(~valid).alias("rejected_lines"),
+        count_if(valid & ~passes).alias("rule_breaking_lines"), count_if(valid & passes).alias("clean_lines"))
+    df = files.select(*delivery).distinct().join(counts, delivery, "left").fillna(0)
+    return df.withColumn("quality_pct", pct(F.col("clean_lines"), F.col("data_lines")))
 
 
 def time_range_check(p: DataFrame, start: dt.datetime = YEAR_START,

@@ -26,6 +26,10 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same folder with some tables taken from elsewhere."""
+        return ReplacedTables(self, tables)
+
     @cached_property
     def merchants(self) -> DataFrame:
         return self.table("merchants")
@@ -50,6 +54,21 @@ class Tables:
     def payment_files(self) -> DataFrame:
         return self.table("payment_files")
 
+    @cached_property
+    def authorisation_events(self) -> DataFrame:
+        return self.table("authorisation_events")
+
     @cached_property
     def currency_rates(self) -> DataFrame:
         return self.table("currency_rates")
+
+
+class ReplacedTables(Tables):
+    """Another folder's tables, but for those given."""
+
+    def __init__(self, others: Tables, given: dict[str, DataFrame]):
+        super().__init__(others.spark, others.tables_dir)
+        self.others, self.given = others, given
+
+    def table(self, name: str) -> DataFrame:
+        return self.given[name] if name in self.given else self.others.table(name)

@@ -14,7 +14,7 @@ import pytest
 from payscope.session import build_session
 
 TABLES = ["merchants", "customers", "payments", "disputes", "dispute_updates",
-          "payment_files", "currency_rates"]
+          "payment_files", "currency_rates", "authorisation_events"]
 
 
 @pytest.fixture(scope="session")
