@@ -9,31 +9,38 @@ whatever the batch sizes, arrival order or restarts in between.
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from payscope.functions.measures import core_derived, money_sum
 from payscope.operators.disputes import (UPDATE_COLUMNS, apply_dispute_updates,
                                          unknown_dispute_updates, winning_update_rows)
 from payscope.operators.enrich import enriched_payments
-from payscope.operators.features import payment_velocity
+from payscope.operators.features import epoch_micros
 from payscope.plans.reports import MONTHLY_COLUMNS, monthly_performance
 from payscope.sources.payment_files import latest_by_delivery, parse_lines, upsert_payments
 from payscope.sources.schemas import DISPUTE_UPDATES, PAYMENT_FILES, PAYMENTS
-from payscope.sources.star import LoadedTables, keyed
+from payscope.sources.star import LoadedTables, complete, keyed
 from payscope.storage import CompactedLog, Versions
 from payscope.streaming.storage import stream_path
 
 
 def _run(spark: SparkSession, source: str, schema: StructType, checkpoint: str, handler,
-         max_files: int | None) -> None:
+         max_files: int | None, keyed_state=None) -> None:
+    """Read ``source`` in micro-batches up to its end and give each to ``handler``.
+
+    With ``keyed_state``, a streaming aggregate, the handler gets the state of
+    every key that the batch touched, as kept in the checkpoint's state store.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    query = (reader.parquet(stream_path(spark, source)).writeStream
-             .foreachBatch(handler).option("checkpointLocation", checkpoint)
+    rows = reader.parquet(stream_path(spark, source))
+    query = ((keyed_state(rows) if keyed_state else rows).writeStream
+             .outputMode("update" if keyed_state else "append").foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -132,120 +139,134 @@ def stream_dispute_updates(spark: SparkSession, disputes: DataFrame, updates_pat
 
 # --- monthly performance ------------------------------------------------------
 
-STAGED_SCHEMA = StructType([*PAYMENTS.fields, StructField("transaction_month", StringType())])
+#: What the monthly figures need of a payment; the state keeps no more.
+COUNTED = ["merchant_id", "customer_id", "transaction_timestamp", "amount", "currency", "processing_fee",
+           "authorisation_status", "confirmed_fraud"]
+
+
+def payment_versions(rows: DataFrame) -> DataFrame:
+    """The different rows seen of each payment id, and when (a streaming aggregate).
+
+    Within a batch the current time is one fixed value, also when the batch is
+    run again, so it tells what a batch added.
+    """
+    values = [F.col(f.name) for f in PAYMENTS.fields]
+    version = F.struct("seen_at", F.xxhash64(*values).alias("row"), *COUNTED)
+    return (rows.where(complete(rows)).withColumn("seen_at", F.current_timestamp()).groupBy("payment_id").agg(F.collect_set(version).alias("versions"))
+            .withColumn("now", F.current_timestamp()))
+
+
+def counted_changes(states: DataFrame) -> DataFrame:
+    """Payments that a batch adds to the figures (``sign`` 1) or takes from them (-1).
 
+    A payment counts while all rows of its id are equal: it is added with the
+    first one and taken away when another one differs.
+    """
+    def single(versions: Column) -> Column:
+        return (F.size(F.array_distinct(F.transform(versions, lambda v: v["row"]))) == 1).cast("int")
 
-def _month(df: DataFrame) -> DataFrame:
-    return df.withColumn("transaction_month",
-                         F.date_format("transaction_timestamp", "yyyy-MM"))
+    earlier = F.filter("versions", lambda v: v["seen_at"] != F.col("now"))
+    rows = states.select("payment_id", (single(F.col("versions")) - single(earlier)).alias("sign"),
+                         F.when(F.size(earlier) > 0, earlier).otherwise(F.col("versions"))[0].alias("_row"))
+    return rows.where("sign <> 0").select("payment_id", "sign", *[f"_row.{c}" for c in COUNTED])
 
 
-def monthly_performance_batch(merchants: DataFrame, customers: DataFrame, disputes: DataFrame,
-                              state_dir: str):
-    """The per-batch step: stage the rows, recompute only the months they can change.
+def monthly_performance_batch(loaded: LoadedTables, state_dir: str):
+    """The per-batch step: add what the batch changes to the totals of each month.
 
-    A month must be recomputed when it holds a row of a payment id seen in the
-    batch (a new row can complete or break that id's key). Recomputing it needs
-    every staged row of every id present in those months, so that key checks
-    see all copies; other months keep their stored figures. The staged log is
-    partitioned by month; the affected months (at most one per calendar month
-    covered, so a short list) filter the partition column directly, so reading
-    them skips every other month, and finding them reads only the id and month
-    columns.
+    The work grows with the payments of the batch, not with those before it:
+    their state is looked up by id, and earlier totals are a row per month and
+    currency.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = Versions(spark, f"{state_dir}/staged")
-        rows_of_batch = _month(batch.select(*[f.name for f in PAYMENTS.fields]))
-        log.write({"rows": lambda path: rows_of_batch.write.partitionBy("transaction_month")
-                   .parquet(path)}, batch_id)
-        staged = log.read_all("rows", STAGED_SCHEMA, partitioned=True)
-        ids = batch.select("payment_id").distinct()
-        touched = [r["transaction_month"] for r in
-                   staged.select("payment_id", "transaction_month")
-                   .join(ids, "payment_id", "left_semi").select("transaction_month")
-                   .distinct().collect()]
-        in_touched = F.col("transaction_month").isin(touched)
-        months = spark.createDataFrame([(m,) for m in touched], "transaction_month string")
-        closure = staged.filter(in_touched).select("payment_id").distinct()
-        rows = staged.join(closure, "payment_id", "left_semi").drop("transaction_month")
-        loaded = LoadedTables(merchants=keyed(merchants, "merchants"),
-                              customers=keyed(customers, "customers"),
-                              payments_keyed=keyed(rows, "payments"),
-                              disputes_keyed=keyed(disputes, "disputes"))
-        e = enriched_payments(loaded).join(months, "transaction_month", "left_semi")
-        fresh = monthly_performance(e)
-        view = Versions(spark, f"{state_dir}/view")
-        previous = view.latest(below=batch_id + 1)
+        # The state is read once, however often the joins look at its rows.
+        changes = counted_changes(batch).checkpoint(eager=True)
+        new = monthly_totals(enriched_payments(replace(loaded, payments_keyed=changes)), F.col("sign"))
+        totals = Versions(batch.sparkSession, f"{state_dir}/totals")
+        previous = totals.latest(below=batch_id + 1)
         if previous is not None:
-            kept = view.read("rows", previous).join(months, "transaction_month", "left_anti")
-            fresh = kept.unionByName(fresh)
-        view.write({"rows": fresh.select(*MONTHLY_COLUMNS)}, batch_id + 1)
+            both = totals.read("rows", previous).unionByName(new)
+            new = both.groupBy(*MONTH_KEYS).agg(
+                *[F.sum(c).cast(both.schema[c].dataType).alias(c) for c in both.columns if c not in MONTH_KEYS])
+        totals.write({"rows": new}, batch_id + 1)
+        view = totals.read("rows", batch_id + 1).where("total_attempts > 0").withColumns(core_derived())
+        Versions(batch.sparkSession, f"{state_dir}/view").write({"rows": view.select(*MONTHLY_COLUMNS)}, batch_id + 1)
     return handle
 
 
+MONTH_KEYS = ["transaction_month", "currency"]
+
+
+def monthly_totals(e: DataFrame, sign: Column) -> DataFrame:
+    """The sums behind the monthly figures, each payment counted ``sign`` times."""
+    counts = {"total_attempts": F.lit(1), "approved_payments": F.col("approved_flag"),
+              "declined_payments": F.col("declined_flag"), "fraud_payments": F.when(F.col("confirmed_fraud") == 1, 1).otherwise(0),
+              "disputed_payments": F.col("has_dispute")}
+    money = {"approved_volume": "approved_amount", "gross_processing_revenue": "gross_processing_revenue",
+             "fraud_losses": "modelled_fraud_loss", "nonfraud_dispute_losses": "modelled_nonfraud_dispute_loss"}
+    return e.groupBy(*MONTH_KEYS).agg(
+        *[F.sum(sign * c).cast("long").alias(name) for name, c in counts.items()],
+        *[money_sum(F.when(sign < 0, -F.col(c)).otherwise(F.col(c))).alias(name) for name, c in money.items()])
+
+
 def stream_monthly_performance(spark: SparkSession, payments_path: str, merchants: DataFrame,
                                customers: DataFrame, disputes: DataFrame, state_dir: str,
                                max_files: int | None = None) -> DataFrame:
-    """Keep the monthly performance view current as payments arrive; return it."""
+    """Keep the monthly performance view current as payments arrive; return it.
+
+    The other tables must stay the same for the life of ``state_dir``.
+    """
+    empty = keyed(spark.createDataFrame([], PAYMENTS), "payments")
+    loaded = LoadedTables(keyed(merchants, "merchants"), keyed(customers, "customers"), empty,
+                          keyed(disputes, "disputes")).materialized()
     _run(spark, payments_path, PAYMENTS, f"{state_dir}/_checkpoint",
-         monthly_performance_batch(merchants, customers, disputes, state_dir), max_files)
+         monthly_performance_batch(loaded, state_dir), max_files, payment_versions)
     view = Versions(spark, f"{state_dir}/view")
-    if view.latest() is None:
-        empty = spark.createDataFrame([], PAYMENTS)
-        return monthly_performance(enriched_payments(LoadedTables(
-            keyed(merchants, "merchants"), keyed(customers, "customers"),
-            keyed(empty, "payments"), keyed(disputes, "disputes"))))
-    return view.read("rows")
+    return monthly_performance(enriched_payments(loaded)) if view.latest() is None else view.read("rows")
 
 
 # --- velocity alerts ----------------------------------------------------------
 
 TRIPLE = ["payment_id", "customer_id", "transaction_timestamp"]
 TRIPLE_SCHEMA = StructType([PAYMENTS[c] for c in TRIPLE])
-DATED_TRIPLE_SCHEMA = StructType([*TRIPLE_SCHEMA.fields,
-                                  StructField("event_month", StringType())])
+
+
+def attempts_by_period(span: int):
+    """Attempts of each customer by period of ``span`` microseconds (a streaming aggregate).
+
+    Each period also holds the attempts of the one before, so it tells the
+    velocity of its own attempts by itself, and no state outgrows two periods.
+    """
+    def state(rows: DataFrame) -> DataFrame:
+        period = F.floor(epoch_micros(F.col("transaction_timestamp")) / span)
+        attempt = F.struct("payment_id", "transaction_timestamp", "seen_at")
+        return (rows.where("customer_id is not null and transaction_timestamp is not null")
+                .withColumn("seen_at", F.current_timestamp()).withColumn("period", F.explode(F.array(period, period + 1)))
+                .groupBy("customer_id", "period").agg(F.collect_set(attempt).alias("attempts")).withColumn("now", F.current_timestamp()))
+    return state
 
 
 def velocity_alert_batch(state_dir: str, threshold: int, window_seconds: int):
-    """The per-batch step: stage triples, recompute velocity where the batch can change it.
-
-    A new attempt at time ``t`` raises the count of its customer's attempts in
-    ``[t, t + window]``; those are recomputed from the staged attempts in
-    ``[first - window, last + window]`` of the batch's times per customer. The
-    staged attempts are partitioned by month, and only the months of the
-    batch's time span (widened by the window) are read.
-    Counts never fall as attempts arrive, so an alert, once raised, stays.
+    """The per-batch step: write the alerts that the batch raises, or raises to a higher count.
+
+    Only periods that the batch touched are looked at. Counting each attempt's
+    window with and without the batch's own attempts shows which alerts are new.
     """
-    window = F.expr(f"INTERVAL {window_seconds} SECONDS")
+    span = window_seconds * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = Versions(spark, f"{state_dir}/triples")
-        triples = batch.select(*TRIPLE).filter(F.col("customer_id").isNotNull()
-                                                & F.col("transaction_timestamp").isNotNull())
-        dated = triples.distinct().withColumn(
-            "event_month", F.date_format("transaction_timestamp", "yyyy-MM"))
-        log.write({"rows": lambda path: dated.write.partitionBy("event_month").parquet(path)},
-                  batch_id)
-        bounds = triples.groupBy("customer_id").agg(
-            F.min("transaction_timestamp").alias("_lo"),
-            F.max("transaction_timestamp").alias("_hi")).checkpoint(eager=True)
-        span = bounds.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-        if span["lo"] is None:
-            return
-        pad = dt.timedelta(seconds=window_seconds)
-        months = F.col("event_month").between((span["lo"] - pad).strftime("%Y-%m"),
-                                              (span["hi"] + pad).strftime("%Y-%m"))
-        ts = F.col("transaction_timestamp")
-        staged = log.read_all("rows", DATED_TRIPLE_SCHEMA, partitioned=True).filter(months)
-        nearby = (staged.drop("event_month").join(bounds, "customer_id")
-                  .filter((ts >= F.col("_lo") - window) & (ts <= F.col("_hi") + window))
-                  .select(*TRIPLE))
-        vel = payment_velocity(nearby, window_seconds=window_seconds).join(bounds, "customer_id")
-        alerts = vel.filter((ts >= F.col("_lo")) & (ts <= F.col("_hi") + window)
-                            & (F.col("velocity_1h") >= threshold)).select(*TRIPLE, "velocity_1h")
-        Versions(spark, f"{state_dir}/alerts").write({"rows": alerts}, batch_id)
+        attempts = (batch.where(F.size("attempts") >= threshold).select("customer_id", "period", "now", F.inline("attempts"))
+                    .groupBy(*TRIPLE, "period").agg(F.max(F.when(F.col("seen_at") != F.col("now"), 1)).alias("known"))
+                    .withColumn("_us", epoch_micros(F.col("transaction_timestamp"))))
+        tied = Window.partitionBy("customer_id", "period", "_us").orderBy("payment_id").rowsBetween(Window.unboundedPreceding, 0)
+        earlier = Window.partitionBy("customer_id", "period").orderBy("_us").rangeBetween(-span, -1)
+        counted = attempts
+        for name, column in (("velocity_1h", F.lit(1)), ("before", F.col("known"))):
+            counted = counted.withColumn(name, (F.count(column).over(tied) + F.count(column).over(earlier)).cast("int"))
+        changed = F.col("known").isNull() | (F.col("before") < F.col("velocity_1h"))
+        own = F.floor(F.col("_us") / span) == F.col("period")
+        alerts = counted.where(own & changed & (F.col("velocity_1h") >= threshold)).select(*TRIPLE, "velocity_1h")
+        Versions(batch.sparkSession, f"{state_dir}/alerts").write({"rows": alerts}, batch_id)
     return handle
 
 
@@ -256,8 +277,13 @@ ALERT_SCHEMA = StructType(list(TRIPLE_SCHEMA.fields)
 def stream_velocity_alerts(spark: SparkSession, payments_path: str, state_dir: str,
                            threshold: int = 3, window_seconds: int = 3600,
                            max_files: int | None = None) -> DataFrame:
-    """Alerts for attempts that are at least the ``threshold``-th of their customer in the window."""
+    """Alerts for attempts that are at least the ``threshold``-th of their customer in the window.
+
+    An alert is written when it is first raised, and again only if attempts
+    that arrive late raise its count; the highest count stands.
+    """
     _run(spark, payments_path, PAYMENTS, f"{state_dir}/_checkpoint",
-         velocity_alert_batch(state_dir, threshold, window_seconds), max_files)
+         velocity_alert_batch(state_dir, threshold, window_seconds), max_files,
+         attempts_by_period(window_seconds * 1_000_000))
     alerts = Versions(spark, f"{state_dir}/alerts").read_all("rows", ALERT_SCHEMA)
     return alerts.groupBy(*TRIPLE).agg(F.max("velocity_1h").alias("velocity_1h"))
