@@ -9,6 +9,7 @@ from payscope.operators.enrich import enriched_payments
 from payscope.plans.model import train_and_score
 from payscope.session import folder_key, job_dir
 from payscope.operators import currency, disputes, features
+from payscope.operators.quality import validate_disputes
 from payscope.sources.tables import Tables
 from payscope.storage import Versions
 
@@ -56,13 +57,13 @@ def dispute_eligible_payments(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = Tables(spark, tables_dir).payments
-    eligible = disputes.dispute_eligible(raw)
+    eligible = disputes.dispute_eligible(raw, repeats=True)
     return disputes.amount_outliers(eligible, loaded(spark, tables_dir).merchants, key_source=raw)
 
 
 def approx_industry_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = Tables(spark, tables_dir).payments
-    eligible = disputes.dispute_eligible(raw)
+    eligible = disputes.dispute_eligible(raw, repeats=True)
     return disputes.approx_amount_outliers(eligible, loaded(spark, tables_dir).merchants,
                                            key_source=raw)
 
@@ -70,7 +71,7 @@ def approx_industry_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dispute_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     lt = loaded(spark, tables_dir)
     raw = Tables(spark, tables_dir).payments
-    eligible = disputes.dispute_eligible(raw)
+    eligible = disputes.dispute_eligible(raw, repeats=True)
     outliers = disputes.amount_outliers(eligible, lt.merchants, key_source=raw)
     return disputes.dispute_propensity(outliers, eligible, lt.customers, key_source=raw)
 
@@ -80,8 +81,13 @@ def chargeback_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settle_disputes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the disputes' amounts and timeline, then store the settled rows beside what failed."""
     lt = loaded(spark, tables_dir)
-    return disputes.settle_disputes(lt.disputes, lt.payments)
+    settled = disputes.settle_disputes(lt.disputes, lt.payments)
+    failed = validate_disputes(lt.disputes, lt.payments).where("violations > 0")
+    folder = Versions(spark, job_dir(spark, f"settled_disputes/{folder_key(tables_dir)}")).write(
+        {"failed_checks": failed, "disputes": settled})
+    return spark.read.schema(settled.schema).parquet(f"{folder}/disputes")
 
 
 def assign_dispute_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,17 +22,17 @@ class NoEligiblePayments(RuntimeError):
 
 
 def dispute_eligible(p: DataFrame, statuses: tuple[str, ...] = ELIGIBLE_STATUSES,
-                     require_rows: bool = True) -> DataFrame:
+                     require_rows: bool = True, repeats: bool = False) -> DataFrame:
     """Distinct payment rows whose lower-cased status (untrimmed) is an approval spelling.
 
     With ``require_rows`` the call fails when no row qualifies (a cheap
-    one-row probe, not a count).
+    one-row probe, not a count). With ``repeats`` rows that occur again stay,
+    which saves a shuffle of whole rows where the next step merges them anyway.
     """
-    rows = (p.dropDuplicates().filter(F.lower(F.col("authorisation_status")).isin(*statuses))
-            .select(*ELIGIBLE_COLUMNS))
-    if require_rows and rows.isEmpty():
+    approved = p.filter(F.lower(F.col("authorisation_status")).isin(*statuses))
+    if require_rows and approved.isEmpty():
         raise NoEligiblePayments("no payment has an approved status")
-    return rows
+    return (approved if repeats else approved.dropDuplicates()).select(*ELIGIBLE_COLUMNS)
 
 
 def _outlier_rows(eligible: DataFrame, merchants: DataFrame,
