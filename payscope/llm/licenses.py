@@ -56,8 +56,9 @@ def _terms(text: str):
 
 
 def notice_licences(notices: DataFrame, least_similarity: float) -> DataFrame:
-    """Distinct ``notice`` texts with their closest template's licence and the cosine.
+    """(notice, licence, similarity): the closest template's licence of each (notice, text), and the cosine.
 
+    ``notice`` is a number, so no text is stored or shuffled beside its terms.
     Terms that many notices share weigh less. Notices below
     ``least_similarity`` are left out.
     """
@@ -66,7 +67,7 @@ def notice_licences(notices: DataFrame, least_similarity: float) -> DataFrame:
         .withColumn("template", F.monotonically_increasing_id())
     known = templates.select("template", "licence", F.explode(_terms("text")).alias("term")) \
         .groupBy("template", "licence", "term").agg(F.count("*").alias("tf"))
-    terms = written(notices.select("notice", F.explode(_terms("notice")).alias("term"))
+    terms = written(notices.select("notice", F.explode(_terms("text")).alias("term"))
                     .groupBy("notice", "term").agg(F.count("*").alias("tf")), "notice_terms")
     total = notices.count() + len(TEMPLATES)
     seen = terms.select("term").unionByName(known.select("term")).groupBy("term").agg(F.count("*").alias("df"))
@@ -99,9 +100,12 @@ def scan_licences(files: DataFrame, id_col: str = "file_id", path_col: str = "pa
     found = written(source.select(
         F.monotonically_increasing_id().alias("row"), "file_id", "path", whole.alias("whole"),
         F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(NOTICE))).alias("notices")), "notices")
-    notices = found.select("row", F.explode("notices").alias("notice"), F.lit(False).alias("whole")).unionByName(
-        found.where("whole is not null").select("row", F.col("whole").alias("notice"), F.lit(True).alias("whole")))
-    matched = notice_licences(written(notices.select("notice").distinct(), "distinct_notices"), least_similarity)
+    texts = found.select("row", F.explode("notices").alias("text"), F.lit(False).alias("whole")).unionByName(
+        found.where("whole is not null").select("row", F.col("whole").alias("text"), F.lit(True).alias("whole"))) \
+        .withColumn("notice", F.xxhash64("text"))
+    notices = texts.drop("text")
+    matched = notice_licences(written(texts.select("notice", "text").dropDuplicates(["notice"]), "distinct_notices"),
+                              least_similarity)
     # A licence file that is a known text as a whole is that licence, whatever notices it quotes.
     own = written(notices.join(matched, "notice").groupBy("row")
                   .agg(F.max(F.struct("whole", "similarity", "licence")).alias("best"))

@@ -39,8 +39,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
-#: Words joined by case, underscores, hyphens or slashes, with short numbers between them.
-IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[0-9]{1,4}(?![0-9])|[_/=+-]+)+")
+#: Words joined by case, underscores, hyphens or slashes, with short numbers between them. A part once
+#: read is never tried again in another way, so the time grows with the length alone.
+IDENTIFIER = re.compile(r"(?>[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[0-9]{1,4}(?![0-9])|[_/=+-]+)++")
 
 
 @lru_cache(maxsize=2)
@@ -64,10 +65,12 @@ def secrets(text: str, vocabulary: str, most_chars_per_token: float) -> list[tup
     """(start, place of its kind in KINDS, end) of each secret in code points, sorted."""
     spans = [(m.start(), i, m.end()) for i, (kind, pattern) in enumerate(PATTERNS.items())
              for m in pattern.finditer(text) if CONDITIONS[kind](m)]
-    known = sorted((a, b) for a, _, b in spans)
+    known, at, reach = sorted((a, b) for a, _, b in spans), 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in known) \
-                and is_random(m[0], vocabulary, most_chars_per_token):
+        # How far the spans reach that start before this one ends.
+        while at < len(known) and known[at][0] < m.end():
+            reach, at = max(reach, known[at][1]), at + 1
+        if reach <= m.start() and is_random(m[0], vocabulary, most_chars_per_token):
             spans.append((m.start(), len(PATTERNS), m.end()))
     return sorted(spans)
 
