@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from payscope.llm.components import components
 from payscope.llm.shared import bit_filter, dealt, joined, passes, written
-from payscope.llm.words import FOLDED_WORDS, U64, blocks, mix, shingle_set, words
+from payscope.llm.words import BASE, FOLDED_WORDS, U64, blocks, mix, shingle_set, words
 
 WORDS = 5
 #: Similarity as a whole percentage, so that the limit is exact.
@@ -36,6 +36,8 @@ TASK_ENTRIES = 2_000_000
 DEAR = 50
 #: Entries with more sets than this compare profiles in blocks instead of making all pairs first.
 CROWDED = 8
+#: A block of an entry's sets, and how many of its least crowded entries each set names.
+BLOCK, NAMED = 1000, 8
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -103,7 +105,9 @@ def document_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def shared_entries(docs: DataFrame, text_col: str, parts: int) -> DataFrame:
-    """Index entries held by more than one distinct set: (entry, set_key, spare, n).
+    """Index entries held by more than one distinct set: (entry, set_key, spare, n, low, high, some).
+
+    The last three are sets of the entry: the least, the greatest and any one.
 
     Each map task sends the entries of a set once, however many copies it
     reads, packed by part of the entries' range. ``parts`` keeps a part within
@@ -143,13 +147,16 @@ def shared_entries(docs: DataFrame, text_col: str, parts: int) -> DataFrame:
         entry, sets, spare = entry[order], sets[order], spare[order]
         new = np.r_[True, (entry[1:] != entry[:-1]) | (sets[1:] != sets[:-1])]
         entry, sets, spare = entry[new], sets[new], spare[new]
-        _, which, n = np.unique(entry, return_inverse=True, return_counts=True)
+        _, first, which, n = np.unique(entry, return_index=True, return_inverse=True, return_counts=True)
         many = n[which] > 1
+        # The same set of most entries that share it: the nearest to a constant.
+        some = (np.minimum.reduceat(sets.view(U64) ^ U64(BASE), first) ^ U64(BASE)).view(np.int64) if len(first) else first
         return pd.DataFrame({"entry": (int(key[0]) << 32) + entry[many].astype(np.int64), "set_key": sets[many],
-                             "spare": spare[many].astype(np.int32), "n": n[which][many]})
+                             "spare": spare[many].astype(np.int32), "n": n[which][many], "low": sets[first][which][many],
+                             "high": sets[first + n - 1][which][many], "some": some[which][many]})
 
     return (docs.select(text_col).mapInArrow(packed, "part long, entries binary, set_keys binary, spares binary")
-            .groupBy("part").applyInPandas(shared, "entry long, set_key long, spare int, n long"))
+            .groupBy("part").applyInPandas(shared, "entry long, set_key long, spare int, n long, low long, high long, some long"))
 
 
 def profile(shingles: np.ndarray) -> bytes:
@@ -188,25 +195,49 @@ def forms_of(wanted: DataFrame, docs: DataFrame, sets: DataFrame, form: Callable
                    .mapInArrow(formed, "set_key long, form binary"), "forms")
 
 
-def close_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+def close_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs of sets of one entry, from different components, whose profiles allow similarity.
 
-    Profiles are compared in blocks, so no pair is made that they rule out.
+    Profiles are compared in blocks, so no pair is made that they rule out. A
+    group holds one or two blocks of an entry; of two, only sets of different
+    ones are paired. A pair that a lesser entry named by both sets gives is left to that one.
     """
+    entry, i, j = key
     rows = rows.drop_duplicates("set_key").sort_values("set_key", ignore_index=True)
     profiles = [np.frombuffer(v, np.uint16).astype(np.int32) for v in rows["form"]]
     buckets = min(map(len, profiles))
     table = np.stack([p.reshape(-1, buckets).sum(axis=0) for p in profiles])
-    size, key = table.sum(axis=1), rows["set_key"].to_numpy()
-    component, found = rows["component"].to_numpy(), [np.zeros((0, 2), np.int64)]
-    for i in range(len(table) - 1):
-        rest = slice(i + 1, None)
-        apart = np.abs(table[rest] - table[i]).sum(axis=1)
-        near = ((100 + PERCENT) * apart <= (100 - PERCENT) * (size[rest] + size[i])) & (component[rest] != component[i])
-        found.append(np.stack([np.full(near.sum(), key[i]), key[rest][near]], axis=1))
+    size, sets = table.sum(axis=1), rows["set_key"].to_numpy()
+    component, block = rows["component"].to_numpy(), rows["block"].to_numpy()
+    named = np.full((len(rows), NAMED), entry)
+    for row, entries_ in zip(named, rows["named"], strict=True):
+        row[:len(entries_)] = entries_
+    found = [np.zeros((0, 2), np.int64)]
+    for a in range(len(table) - 1):
+        apart = np.abs(table[a + 1:] - table[a]).sum(axis=1)
+        near = ((100 + PERCENT) * apart <= (100 - PERCENT) * (size[a + 1:] + size[a])) & (component[a + 1:] != component[a])
+        if i != j:
+            near &= block[a + 1:] != block[a]
+        b = a + 1 + np.flatnonzero(near)
+        if not len(b):
+            continue
+        b = b[~np.isin(named[b], named[a][named[a] < entry]).any(axis=1)]
+        found.append(np.stack([np.full(len(b), sets[a]), sets[b]], axis=1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
+def crowded_pairs(many: DataFrame, profiles: DataFrame) -> DataFrame:
+    """:func:`close_pairs` of all crowded entries, each pair of an entry's blocks a group of its own."""
+    named = many.groupBy("set_key").agg(F.slice(F.sort_array(F.collect_set("entry")), 1, NAMED).alias("named"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    return (many.withColumn("block", F.pmod("set_key", blocks)).withColumn("other", other)
+            .join(profiles.join(named, "set_key"), "set_key")
+            .select("entry", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "set_key", "component", "block", "named", "form")
+            .groupBy("entry", "i", "j").applyInPandas(close_pairs, "a long, b long"))
+
+
 def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, form: Callable[[np.ndarray], bytes],
              test: Callable[[pa.Scalar, pa.Scalar], bool]) -> DataFrame:
     """Those of ``pairs`` (a, b: set keys) whose sets, written by ``form``, pass ``test``."""
@@ -245,16 +276,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared = written(shared_entries(docs, "text", max(1, total // (2 * TASK_ENTRIES) + 1)), "entries")
 
     # First every set of an entry against three of its sets: most groups are joined by this.
-    hubs = shared.groupBy("entry").agg(F.array_distinct(F.array(
-        F.min("set_key"), F.max("set_key"), F.min_by("set_key", F.xxhash64("set_key")))).alias("hubs"))
-    stars = written(shared.join(hubs, "entry").select("set_key", F.explode("hubs").alias("hub"))
+    stars = written(shared.select("set_key", F.explode(F.array("low", "high", "some")).alias("hub"))
                     .where("set_key <> hub").select(F.least("set_key", "hub").alias("a"),
                                                     F.greatest("set_key", "hub").alias("b")).distinct(), "stars")
     links = written(similar(stars, docs, sets), "links")
     groups = written(components(links), "groups")
 
     # Then, for entries whose sets are still in several groups, all pairs between groups.
-    placed = (shared.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
+    placed = (shared.drop("low", "high", "some").join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
     dear = placed.where(F.col("n") > DEAR).groupBy("set_key").agg(F.count("*").alias("dear"))
     needed = placed.join(dear, "set_key", "left").where(
@@ -269,9 +298,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             .where(F.col("group") != F.col("component"))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
     profiles = forms_of(many.select("set_key").distinct(), docs, sets, profile)
-    crowded = (many.join(profiles, "set_key").select("entry", "set_key", "component", "form")
-               .groupBy("entry").applyInPandas(close_pairs, "a long, b long"))
-    rest = rest.unionByName(crowded).distinct().join(stars, ["a", "b"], "left_anti")
+    rest = rest.unionByName(crowded_pairs(many, profiles)).distinct().join(stars, ["a", "b"], "left_anti")
     more = written(similar(written(rest, "rest"), docs, sets), "more_links")
     if not more.isEmpty():
         groups = written(components(links.unionByName(more)), "all_groups")
