@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.components import components
@@ -32,8 +32,6 @@ WORDS = 5
 PERCENT = 80
 #: Index entries that one task compares at a time.
 TASK_ENTRIES = 2_000_000
-#: Entries with more sets than this are dear: only sets that need them are joined on them.
-DEAR = 50
 #: Entries with more sets than this compare profiles in blocks instead of making all pairs first.
 CROWDED = 8
 #: A block of an entry's sets, and how many of its least crowded entries each set names.
@@ -56,7 +54,7 @@ def text_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def entries(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of a set, and for each whether the set can do without dear ones.
+    """Index entries of a set, and for each how many others the set can do without.
 
     Sizes from 2**b up to 2**(b + 1) form band b. A set also enters the next
     band if a similar set can be in it; the two then meet there.
@@ -285,9 +283,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     # Then, for entries whose sets are still in several groups, all pairs between groups.
     placed = (shared.drop("low", "high", "some").join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
-    dear = placed.where(F.col("n") > DEAR).groupBy("set_key").agg(F.count("*").alias("dear"))
-    needed = placed.join(dear, "set_key", "left").where(
-        (F.col("n") <= DEAR) | (F.col("dear") > F.col("spare"))).select("entry", "set_key", "component", "n")
+    # A set leaves out its dearest entries, as many as it can spare. All sets rank entries alike, so two similar
+    # ones both keep the cheapest entry that they share.
+    dearest = Window.partitionBy("set_key").orderBy(F.desc("n"), "entry")
+    needed = placed.withColumn("place", F.row_number().over(dearest)).where("place > spare") \
+        .select("entry", "set_key", "component", "n")
     split = (needed.groupBy("entry").agg(F.min("component").alias("first"), F.max("component").alias("last"))
              .where("first < last").select("entry", "first"))
     open_entries = written(needed.join(split, "entry"), "open")
