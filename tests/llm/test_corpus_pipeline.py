@@ -23,3 +23,16 @@ def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
     docs = [(1, FIRST), (1, SECOND), (None, FIRST), (None, THIRD), (2, THIRD), (2, THIRD)]
     found = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(docs, SCHEMA), str(tmp_path))
     assert Counter(map(tuple, found.collect())) == Counter([(1, SECOND), (None, THIRD), (2, THIRD), (2, THIRD)])
+
+
+def test_whole_run_keeps_one_of_each_copy_and_any_column(spark, tmp_path):
+    own = [" ".join(f"{word}{i}" for i in range(30)) for word in ("one", "two", "three")]
+    texts = [(i, FIRST) for i in range(1, 6)] + [(None, own[0]), (7, f"{own[1]}\n{SECOND}"), (8, f"{own[2]}\n{SECOND}"),
+                                                 (9, THIRD)]
+    columns = "doc_id long, text string, score string, features int, whole int, key long"
+    spark.createDataFrame([(*t, "kept", 1, 2, 3) for t in texts], columns).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0), (9, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("a", THIRD)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, FIRST), (None, own[0]), (7, texts[6][1]), (8, own[2])}
+    assert len(found) == 4 and all((r.score, r.features, r.whole, r.key) == ("kept", 1, 2, 3) and r.piece_ids for r in found)
