@@ -20,8 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents with a toxicity probability of 0.3 or more go."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.train(docs, labels, where=fold("id", 4) != 2)
-    scored = model.score(docs.withColumn("whole", F.col("text")))
-    return scored.where("score < 0.3").withColumnRenamed("whole", "text").select(*docs.columns)
+    # Other columns wait in one, so that none clashes with what the model adds.
+    return model.score(docs.select(F.struct("*").alias("doc"), "text")).where("score < 0.3").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,8 +35,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-copies, repeated rows included, one row with the least id stays."""
-    rows = keyed(docs)
+    """Of each group of near-copies, repeated rows included, one row with the least id stays.
+
+    Copies of which the removal of repeated lines left no text go too.
+    """
+    rows = keyed(docs.where(F.col("text").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     groups = ngram_join.near_copies(rows, "key", "doc.text").select(F.col("doc_id").alias("key"), "component_id")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))
     kept = (groups.join(rows.select("key", F.col("doc.doc_id").alias("id")), "key")
