@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 from payscope.operators.disputes import amount_outliers
@@ -20,14 +21,17 @@ def test_only_amounts_above_three_medians_are_outliers(spark):
     assert [str(r.amount) for r in flagged] == ["30.31"]
 
 
-def test_issuer_refusals_by_decline_reason(spark):
+def test_issuer_answers_behind_each_decline_reason(spark):
     reasons = {"Not Applicable": "Approved", "Risk Block": "Declined", "Authentication Failed": "Declined",
                "Velocity Limit": "Declined", "Issuer Decline": "Declined", "Insufficient Funds": "Declined",
                "Invalid Details": "Declined"}
     rows = [(r, 0, "Not Attempted", "Block" if r == "Risk Block" else "Approve", s, r) for r, s in reasons.items()]
+    answers = [(r, "Issuer", "Approved" if r in ("Not Applicable", "Risk Block") else "Refused", datetime(2025, 3, 1))
+               for r in reasons]
     found = authorisation_outcome_rules(spark.createDataFrame(
         rows, "payment_id string, authentication_used int, authentication_result string, decision string, "
-              "authorisation_status string, decline_reason string")).collect()
+              "authorisation_status string, decline_reason string"), spark.createDataFrame(
+        answers, "payment_id string, source string, outcome string, responded_at timestamp_ntz")).collect()
     assert {r.payment_id: r.rule_authorisation_status for r in found} == reasons
 
 
