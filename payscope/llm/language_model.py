@@ -27,8 +27,8 @@ from payscope.session import run_dir
 
 #: The hash of a text's end, which counts as a word.
 END = U64(0xE0D)
-FLUSH_TOKENS = 4_000_000
-TASK_PAIRS = 3_000_000
+FLUSH_TOKENS = 3_000_000
+TASK_PAIRS = 2_000_000
 #: Word ids whose totals one task adds up.
 RANGE = 1 << 18
 STATISTICS = ["total", "once", "twice", "more", "followed"]
@@ -97,7 +97,7 @@ def found(folder: str, names: list[str], part: np.ndarray, keys: np.ndarray) ->
         hit = at < len(table)
         hit[hit] = table[at[hit]] == keys[own[hit]]
         place[own[hit]] = at[hit]
-        count[own[hit]] = mapped(f"{folder}/{name}.1", "u4")[at[hit]]
+        count[own[hit]] = mapped(f"{folder}/{name}.1", "i8")[at[hit]]
     return place, count
 
 
@@ -137,7 +137,7 @@ class LanguageModel:
         for i, name in enumerate(self.range_files):
             own = np.flatnonzero(ids // RANGE == i)
             if name and len(own):
-                values[own] = mapped(f"{self.folder}/{name}.0", "u4").reshape(-1, len(STATISTICS))[ids[own] % RANGE]
+                values[own] = mapped(f"{self.folder}/{name}.0", "i8").reshape(-1, len(STATISTICS))[ids[own] % RANGE]
         return values
 
     def log_probabilities(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,8 +207,8 @@ def counted(texts: DataFrame, parts: int, keyed) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             keys, counts = added(np.concatenate([w[0] for w in waiting]), np.concatenate([w[1] for w in waiting]))
-            rows = [(p, planes(k, 8), planes(c, 4)) for p, k, c in
-                    dealt(part_of(keyed.spread(keys), parts), keys, counts.astype(np.uint32))]
+            rows = [(p, planes(k, 8), planes(c, 8)) for p, k, c in
+                    dealt(part_of(keyed.spread(keys), parts), keys, counts)]
             waiting.clear()
             return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
                                               names=["part", "keys", "counts"])
@@ -262,8 +262,8 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     parts = size // (6 * TASK_PAIRS) + 1
 
     def store_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = added(unplaned(rows["keys"], "u8"), unplaned(rows["counts"], "u4"))
-        return pd.DataFrame({"part": [key[0]], "file": [stored(folder, keys, counts.astype(np.uint32))],
+        keys, counts = added(unplaned(rows["keys"], "u8"), unplaned(rows["counts"], "i8"))
+        return pd.DataFrame({"part": [key[0]], "file": [stored(folder, keys, counts)],
                              "n": [len(keys)], "tokens": [counts.sum()]})
 
     listed = written(counted(texts, parts, WordKeys()).groupBy("part").applyInPandas(
@@ -273,22 +273,24 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
         sizes[row.part], names[row.part] = row.n, row.file
     model = LanguageModel(folder, names, np.cumsum(sizes) - sizes, [""] * parts, [], int(listed["tokens"].sum()),
                           int(sizes.sum()), 0, discounts([0]), discounts([0]), [0, 0, 0])
+    if model.vocabulary >= 1 << 32:
+        raise ValueError(f"{model.vocabulary} different words: a pair's key has 32 bits for each")
 
     def store_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = added(unplaned(rows["keys"], "u8"), unplaned(rows["counts"], "u4"))
-        name = stored(folder, keys, counts.astype(np.uint32))
+        keys, counts = added(unplaned(rows["keys"], "u8"), unplaned(rows["counts"], "i8"))
+        name = stored(folder, keys, counts)
         kinds = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
         before = added((keys >> U64(32)).astype(np.int64), counts, counts == 1, counts == 2, counts > 2)
         after, n = np.unique((keys & U64(0xFFFFFFFF)).astype(np.int64), return_counts=True)
         ids = np.concatenate([before[0], after])
-        values = np.zeros((len(ids), len(STATISTICS)), np.uint32)
+        values = np.zeros((len(ids), len(STATISTICS)), np.int64)
         values[:len(before[0]), :4] = np.stack(before[1:], axis=1)
         values[len(before[0]):, 4] = n
         shares = list(dealt(ids // RANGE, (ids % RANGE).astype(np.uint32), values))
         return pd.DataFrame({
             "part": key[0], "file": name, "n": len(keys), "kinds": [kinds] * len(shares),
             "range": [s[0] for s in shares], "ids": [planes(s[1], 4) for s in shares],
-            "values": [planes(s[2], 4 * len(STATISTICS)) for s in shares]})
+            "values": [planes(s[2], 8 * len(STATISTICS)) for s in shares]})
 
     pairs = written(counted(texts, parts, PairKeys(model)).groupBy("part").applyInPandas(
         store_pairs, "part long, file string, n long, kinds array<long>, range long, ids binary, values binary"),
@@ -297,10 +299,10 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     def store_range(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros((RANGE, len(STATISTICS)), np.int64)
         for ids, values in zip(rows["ids"], rows["values"], strict=True):
-            np.add.at(total, unplaned([ids], "u4"), unplaned([values], f"V{4 * len(STATISTICS)}").view("u4")
+            np.add.at(total, unplaned([ids], "u4"), unplaned([values], f"V{8 * len(STATISTICS)}").view("i8")
                       .reshape(-1, len(STATISTICS)))
         followed = total[:, 4]
-        return pd.DataFrame({"range": [key[0]], "file": [stored(folder, total.astype(np.uint32))],
+        return pd.DataFrame({"range": [key[0]], "file": [stored(folder, total)],
                              "kinds": [[int((followed == k).sum()) for k in (1, 2, 3, 4)] + [int((followed > 2).sum())]]})
 
     ranges = written(pairs.select("range", "ids", "values").groupBy("range").applyInPandas(
