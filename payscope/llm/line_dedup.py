@@ -17,7 +17,7 @@ from payscope.llm.shared import written
 SHINGLE = 8
 BANDS, ROWS = 8, 3
 #: Sketches have so many words of 64 bits (a power of two).
-SKETCH = 16
+SKETCH = 64
 #: A band that spans several groups has so many hubs, and is then compared in blocks of about so many lines.
 HUBS, BLOCK = 8, 1000
 
@@ -84,14 +84,17 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """(line, size, s0, s1, ...): each bit tells whether an odd number of shingles falls on it.
-
-    ``size`` is no less than the number of shingles.
-    """
-    word = F.shiftright("h", 6).bitwiseAND(F.lit(SKETCH - 1))
-    bit = F.expr("shiftleft(1L, h & 63)")
-    return shingle_hashes(texts.repartition("line")).distinct().groupBy("line", "size").agg(*(
-        F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH)))
+    """(line, size, s0, s1, ...): the number of shingles, and for each bit whether an odd number of them falls on it."""
+    h = F.xxhash64("shingle")
+    word = F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(SKETCH - 1)).cast("int").alias("word")
+    # First a row for each word, so that a shingle updates one value and not all of them.
+    words = (texts.repartition("line").select("line", F.explode(shingle_set(F.col("content"))).alias("shingle"))
+             .select("line", word, h.alias("h"))
+             .groupBy("line", "word").agg(F.bit_xor(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits"),
+                                          F.count("*").alias("n")))
+    return words.groupBy("line").agg(F.sum("n").alias("size"), *(
+        F.bit_or(F.when(F.col("word") == i, F.col("bits")).otherwise(F.lit(0).cast("long"))).alias(f"s{i}")
+        for i in range(SKETCH)))
 
 
 def may_be_similar(similarity: float) -> Column:
