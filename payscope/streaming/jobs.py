@@ -24,7 +24,7 @@ from payscope.plans.reports import MONTHLY_COLUMNS, monthly_performance
 from payscope.sources.payment_files import latest_by_delivery, parse_lines, upsert_payments
 from payscope.sources.schemas import DISPUTE_UPDATES, PAYMENT_FILES, PAYMENTS
 from payscope.sources.star import LoadedTables, complete, keyed
-from payscope.storage import CompactedLog, Versions
+from payscope.storage import CompactedLog, Versions, stored
 from payscope.streaming.storage import stream_path
 
 
@@ -180,7 +180,7 @@ def monthly_performance_batch(loaded: LoadedTables, state_dir: str):
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The state is read once, however often the joins look at its rows.
-        changes = counted_changes(batch).checkpoint(eager=True)
+        changes = stored(counted_changes(batch))
         new = monthly_totals(enriched_payments(replace(loaded, payments_keyed=changes)), F.col("sign"))
         totals = Versions(batch.sparkSession, f"{state_dir}/totals")
         previous = totals.latest(below=batch_id + 1)
@@ -231,17 +231,22 @@ TRIPLE = ["payment_id", "customer_id", "transaction_timestamp"]
 TRIPLE_SCHEMA = StructType([PAYMENTS[c] for c in TRIPLE])
 
 
+#: Windows in a period. Most attempts then belong to one period only, which keeps the state small.
+WINDOWS = 24
+
+
 def attempts_by_period(span: int):
-    """Attempts of each customer by period of ``span`` microseconds (a streaming aggregate).
+    """Attempts of each customer by period of ``WINDOWS * span`` microseconds (a streaming aggregate).
 
-    Each period also holds the attempts of the one before, so it tells the
+    Each period also holds the last ``span`` of the one before, so it tells the
     velocity of its own attempts by itself, and no state outgrows two periods.
     """
     def state(rows: DataFrame) -> DataFrame:
-        period = F.floor(epoch_micros(F.col("transaction_timestamp")) / span)
+        micros = epoch_micros(F.col("transaction_timestamp"))
+        periods = F.array_distinct(F.array(*[F.floor(at / (WINDOWS * span)) for at in (micros, micros + span)]))
         attempt = F.struct("payment_id", "transaction_timestamp", "seen_at")
         return (rows.where("customer_id is not null and transaction_timestamp is not null")
-                .withColumn("seen_at", F.current_timestamp()).withColumn("period", F.explode(F.array(period, period + 1)))
+                .withColumn("seen_at", F.current_timestamp()).withColumn("period", F.explode(periods))
                 .groupBy("customer_id", "period").agg(F.collect_set(attempt).alias("attempts")).withColumn("now", F.current_timestamp()))
     return state
 
@@ -264,7 +269,7 @@ def velocity_alert_batch(state_dir: str, threshold: int, window_seconds: int):
         for name, column in (("velocity_1h", F.lit(1)), ("before", F.col("known"))):
             counted = counted.withColumn(name, (F.count(column).over(tied) + F.count(column).over(earlier)).cast("int"))
         changed = F.col("known").isNull() | (F.col("before") < F.col("velocity_1h"))
-        own = F.floor(F.col("_us") / span) == F.col("period")
+        own = F.floor(F.col("_us") / (WINDOWS * span)) == F.col("period")
         alerts = counted.where(own & changed & (F.col("velocity_1h") >= threshold)).select(*TRIPLE, "velocity_1h")
         Versions(batch.sparkSession, f"{state_dir}/alerts").write({"rows": alerts}, batch_id)
     return handle
