@@ -62,21 +62,23 @@ def with_velocity(df: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Add :func:`payment_velocity` as ``velocity_1h`` to payments with unique ids and no null keys.
 
     The rows themselves go through its window, so they are neither computed
-    twice nor joined back; the copies that only lend context carry no columns.
+    twice nor joined back. Copies that only lend context carry nulls, and
+    columns that no later step uses are not shuffled.
     """
     span = window_seconds * 1_000_000
-    whole = F.struct(*[c for c in df.columns if c != "velocity_1h"])
-    rows = df.select("customer_id", "payment_id", epoch_micros(F.col("transaction_timestamp")).alias("_us"), whole.alias("_row"))
+    kept = [c for c in df.columns if c not in ("velocity_1h", "customer_id", "payment_id")]
     part = F.floor(F.col("_us") / F.lit(span))
-    nothing = F.lit(None).cast(rows.schema["_row"].dataType)
-    copies = F.inline(F.array(F.struct(part.alias("_part"), F.col("_row").alias("_own")),
-                              F.struct((part + 1).alias("_part"), nothing.alias("_own"))))
-    rows = rows.select("customer_id", "payment_id", "_us", copies).repartition("customer_id", "_part")
+    rows = (df.withColumn("_us", epoch_micros(F.col("transaction_timestamp")))
+            .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+            .select("customer_id", "payment_id", "_us", "_later", (part + F.col("_later")).alias("_part"),
+                    *[F.when(F.col("_later") == 0, F.col(c)).alias(c) for c in kept])
+            .repartition("customer_id", "_part"))
     tied = F.row_number().over(Window.partitionBy("customer_id", "_part", "_us").orderBy("payment_id"))
     earlier = F.count(F.lit(1)).over(
         Window.partitionBy("customer_id", "_part").orderBy("_us").rangeBetween(-span, -1))
-    return (rows.withColumn("_tied", tied).withColumn("_earlier", earlier).where("_own is not null")
-            .select("_own.*", (F.col("_earlier") + F.col("_tied")).cast("int").alias("velocity_1h")))
+    return (rows.withColumn("_tied", tied).withColumn("_earlier", earlier).where("_later = 0")
+            .select(*[c for c in df.columns if c != "velocity_1h"],
+                    (F.col("_earlier") + F.col("_tied")).cast("int").alias("velocity_1h")))
 
 
 def _signals(df: DataFrame, caps: dict[str, float], share: Decimal,
@@ -119,16 +121,16 @@ def feature_table(loaded: LoadedTables, caps: dict[str, float] = INDUSTRY_AMOUNT
     c = loaded.customers.select("customer_id", "account_created_at", "historical_orders",
                                 "historical_chargebacks", "usual_device_id")
     pays = loaded.payments_keyed.withColumnRenamed("velocity_1h", "stored_velocity_1h")
-    df = loaded.join_dimension(pays, m, "merchant_id")
-    df = loaded.join_dimension(df, c, "customer_id")
-    return _signals(with_velocity(df), caps, share, risky, months, new_days)
+    df = loaded.join_dimension(pays, c, "customer_id")
+    df = loaded.join_dimension(df, m, "merchant_id")
+    return with_velocity(_signals(df, caps, share, risky, months, new_days))
 
 
 def enriched_risk_scores(e: DataFrame) -> DataFrame:
     """Enriched payments with the recomputed ``risk_score`` and signals in place of the stored ones."""
-    rows = with_velocity(e.withColumn("risk_category", F.col("merchant_risk_category")))
-    return with_risk_score(_signals(rows, INDUSTRY_AMOUNT_CAPS, HIGH_AMOUNT_SHARE, RISKY_INDUSTRIES,
-                                    SEASONAL_MONTHS, NEW_CUSTOMER_DAYS))
+    rows = _signals(e.withColumn("risk_category", F.col("merchant_risk_category")), INDUSTRY_AMOUNT_CAPS,
+                    HIGH_AMOUNT_SHARE, RISKY_INDUSTRIES, SEASONAL_MONTHS, NEW_CUSTOMER_DAYS)
+    return with_risk_score(with_velocity(rows))
 
 
 def risk_features(features: DataFrame) -> DataFrame:
