@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from payscope.functions.skew import skew_safe_join
 from payscope.sources.schemas import SCHEMAS
-from payscope.sources.star import classify
+from payscope.sources.star import classify, unknown_keys
 from payscope.sources.tables import Tables
-from payscope.storage import Versions
+from payscope.storage import Versions, stored
 
 STAR_TABLES = ("merchants", "customers", "payments", "disputes")
 
@@ -32,6 +32,12 @@ def typed(df: DataFrame, name: str) -> DataFrame:
 
 def _parent_rule(rows: DataFrame, parent: DataFrame, key: str, rule: str,
                  key_source: DataFrame) -> DataFrame:
+    missing = unknown_keys(key_source, parent, key)
+    if missing is not None:
+        out = rows.join(missing.withColumn("_missing", F.lit(True)), key, "left")
+        new_rule = F.when(F.col("rule").isNull() & (F.col("_missing") | F.col(key).isNull()), F.lit(rule)) \
+            .otherwise(F.col("rule"))
+        return out.withColumn("rule", new_rule).drop("_missing")
     known = parent.select(key).distinct().withColumn("_known", F.lit(True))
     salt_by = "payment_id" if "payment_id" in rows.columns else key
     out = skew_safe_join(rows, known, key, "left", detect_on=key_source, salt_by=salt_by)
@@ -72,7 +78,7 @@ def load_star_schema(tables: Tables, target_dir: str, database: str | None = "pa
         elif name == "disputes":
             rows = _parent_rule(rows, kept["payments"], "payment_id", "unknown_payment",
                                 tables.disputes)
-        rows = rows.checkpoint(eager=True)
+        rows = stored(rows)
         kept[name] = typed(rows.filter(F.col("rule").isNull()), name)
         record = F.to_json(F.struct(*[c for c in rows.columns if c != "rule"]))
         quarantined.append(rows.filter(F.col("rule").isNotNull()).select(
