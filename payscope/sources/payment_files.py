@@ -17,6 +17,7 @@ from pyspark.sql.types import ByteType, DecimalType, IntegerType, TimestampNTZTy
 
 from payscope.storage import Versions
 from payscope.sources.schemas import PAYMENTS
+from payscope.sources.star import without_repeats
 
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DECIMAL_TEXT = r"^-?\d+(\.\d{1,2})?$"
@@ -122,7 +123,7 @@ def upsert_payments(payments: DataFrame, winners: DataFrame) -> DataFrame:
 
     Other payments keep their rows, exact repeats counted once.
     """
-    kept = payments.dropDuplicates().join(winners.select("payment_id"), "payment_id",
+    kept = without_repeats(payments).join(winners.select("payment_id"), "payment_id",
                                           "left_anti").select(*PAYMENT_COLUMNS)
     return kept.unionByName(winners.select(*PAYMENT_COLUMNS))
 
