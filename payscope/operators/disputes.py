@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payscope.functions.order_stats import exact_quantiles, null_safe_join, ordered_positions
 from payscope.functions.rules import clip, flag
 from payscope.functions.skew import skew_safe_join
+from payscope.sources.star import without_repeats
 
 ELIGIBLE_STATUSES = ("approved", "authorised", "authorized")
 ELIGIBLE_COLUMNS = ["payment_id", "merchant_id", "customer_id", "transaction_timestamp",
@@ -32,7 +33,7 @@ def dispute_eligible(p: DataFrame, statuses: tuple[str, ...] = ELIGIBLE_STATUSES
     approved = p.filter(F.lower(F.col("authorisation_status")).isin(*statuses))
     if require_rows and approved.isEmpty():
         raise NoEligiblePayments("no payment has an approved status")
-    return (approved if repeats else approved.dropDuplicates()).select(*ELIGIBLE_COLUMNS)
+    return (approved if repeats else without_repeats(approved)).select(*ELIGIBLE_COLUMNS)
 
 
 def _outlier_rows(eligible: DataFrame, merchants: DataFrame,
