@@ -12,6 +12,7 @@ from payscope.functions.measures import count_if, rounded_ratio
 from payscope.functions.order_stats import exact_quantiles
 from payscope.operators.quality import key_repeats, unpivot_counts
 from payscope.sources.schemas import SCHEMAS
+from payscope.sources.star import row_identity
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -33,8 +34,11 @@ def duplicate_keys(keys: list[tuple[str, str, DataFrame]]) -> DataFrame:
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows beyond the first of each identical row, nulls equal to nulls."""
-    parts = [key_repeats(df, df.columns).select(F.lit(name).alias("table_name"), "extra_rows")
+    """Per table: rows beyond the first of each identical row, nulls equal to nulls.
+
+    Rows are compared by 128 bits of hash, so that no whole row is shuffled.
+    """
+    parts = [key_repeats(df.select(*row_identity(df)), ["_id", "_id2"]).select(F.lit(name).alias("table_name"), "extra_rows")
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
