@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.operators.features import FEATURE_COLUMNS, with_risk_score
-from payscope.storage import Versions
+from payscope.storage import Versions, stored
 
 NUMERIC = ["new_customer", "new_device", "cross_border", "country_mismatch", "high_amount",
            "risky_industry", "seasonal_risk", "chargeback_history", "velocity_1h",
@@ -56,7 +56,7 @@ def train_and_score(e: DataFrame, features: DataFrame, model_dir: str | None = N
     curve of the model and of the rule score) as a new version under
     ``model_dir`` when given.
     """
-    rows = model_rows(e, features).fillna(0, subset=NUMERIC).checkpoint(eager=True)
+    rows = stored(model_rows(e, features).fillna(0, subset=NUMERIC))
     train = rows.filter("is_train")
     test = rows.filter(~F.col("is_train"))
     model: PipelineModel = fraud_pipeline().fit(train)
