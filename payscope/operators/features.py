@@ -58,18 +58,24 @@ def payment_velocity(p: DataFrame, key: str = "customer_id", ts: str = "transact
                     (F.col("_earlier") + F.col("_tied")).cast("int").alias("velocity_1h")))
 
 
+#: Windows in a period by which :func:`with_velocity` parts a customer's attempts.
+WINDOWS = 24
+
+
 def with_velocity(df: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Add :func:`payment_velocity` as ``velocity_1h`` to payments with unique ids and no null keys.
 
     The rows themselves go through its window, so they are neither computed
-    twice nor joined back. Copies that only lend context carry nulls, and
-    columns that no later step uses are not shuffled.
+    twice nor joined back. Only attempts in the last window of a period are
+    copied, as context for the next one; the copies carry nulls, and columns
+    that no later step uses are not shuffled.
     """
     span = window_seconds * 1_000_000
     kept = [c for c in df.columns if c not in ("velocity_1h", "customer_id", "payment_id")]
-    part = F.floor(F.col("_us") / F.lit(span))
+    part, reach = (F.floor(at / F.lit(WINDOWS * span)) for at in (F.col("_us"), F.col("_us") + span))
+    copies = F.when(reach > part, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     rows = (df.withColumn("_us", epoch_micros(F.col("transaction_timestamp")))
-            .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+            .select("*", F.explode(copies).alias("_later"))
             .select("customer_id", "payment_id", "_us", "_later", (part + F.col("_later")).alias("_part"),
                     *[F.when(F.col("_later") == 0, F.col(c)).alias(c) for c in kept])
             .repartition("customer_id", "_part"))
