@@ -54,7 +54,8 @@ def refresh(tables: Tables, target_dir: str) -> DataFrame:
     """Apply all deliveries, reload the star schema below ``target_dir`` and compare the monthly results."""
     current = updated_tables(tables, target_dir)
     load_star_schema(current, f"{target_dir}/star_schema", database=None)
-    report = monthly_report(enriched_payments(read_loaded(tables.spark, f"{target_dir}/star_schema")))
+    report = monthly_report(enriched_payments(read_loaded(tables.spark, f"{target_dir}/star_schema"), customers=False))
     reports = Versions(tables.spark, f"{target_dir}/monthly_report")
     reports.write({"report": report})
-    return restated_months(monthly_report(enriched_payments(load(tables))), reports.read("report", schema=report.schema))
+    before = monthly_report(enriched_payments(load(tables), customers=False))
+    return restated_months(before, reports.read("report", schema=report.schema))
