@@ -181,7 +181,7 @@ def monthly_performance_batch(loaded: LoadedTables, state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The state is read once, however often the joins look at its rows.
         changes = stored(counted_changes(batch))
-        new = monthly_totals(enriched_payments(replace(loaded, payments_keyed=changes)), F.col("sign"))
+        new = monthly_totals(enriched_payments(replace(loaded, payments_keyed=changes), customers=False), F.col("sign"))
         totals = Versions(batch.sparkSession, f"{state_dir}/totals")
         previous = totals.latest(below=batch_id + 1)
         if previous is not None:
