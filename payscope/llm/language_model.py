@@ -28,7 +28,7 @@ from payscope.session import run_dir
 #: The hash of a text's end, which counts as a word.
 END = U64(0xE0D)
 FLUSH_TOKENS = 3_000_000
-TASK_PAIRS = 2_000_000
+TASK_PAIRS = 1_000_000
 #: Word ids whose totals one task adds up.
 RANGE = 1 << 18
 STATISTICS = ["total", "once", "twice", "more", "followed"]
