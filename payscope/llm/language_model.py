@@ -27,16 +27,16 @@ from payscope.session import run_dir
 
 #: The hash of a text's end, which counts as a word.
 END = U64(0xE0D)
-FLUSH_TOKENS = 3_000_000
+FLUSH_TOKENS = 1_500_000
 TASK_PAIRS = 1_000_000
 #: Word ids whose totals one task adds up.
-RANGE = 1 << 18
+RANGE = 1 << 16
 STATISTICS = ["total", "once", "twice", "more", "followed"]
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per block: the hashes of all words with an END after each text, and the texts' bounds."""
-    for block in blocks(texts, 4 << 20):
+    for block in blocks(texts):
         w = words(block, FOLDED_WORDS)
         yield np.insert(w.hashes, w.bounds[1:], END), w.bounds + np.arange(len(w.bounds))
 
@@ -134,9 +134,11 @@ class LanguageModel:
     def statistics(self, ids: np.ndarray) -> np.ndarray:
         """The columns STATISTICS of word ids; 0 for unknown ones."""
         values = np.zeros((len(ids), len(STATISTICS)), np.int64)
-        for i, name in enumerate(self.range_files):
-            own = np.flatnonzero(ids // RANGE == i)
-            if name and len(own):
+        order = np.argsort(ids, kind="stable")
+        bounds = np.searchsorted(ids[order], np.arange(len(self.range_files) + 1) * RANGE)
+        for name, a, b in zip(self.range_files, bounds[:-1], bounds[1:], strict=True):
+            if name and a < b:
+                own = order[a:b]
                 values[own] = mapped(f"{self.folder}/{name}.0", "i8").reshape(-1, len(STATISTICS))[ids[own] % RANGE]
         return values
 
@@ -282,30 +284,29 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
         kinds = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
         before = added((keys >> U64(32)).astype(np.int64), counts, counts == 1, counts == 2, counts > 2)
         after, n = np.unique((keys & U64(0xFFFFFFFF)).astype(np.int64), return_counts=True)
-        ids = np.concatenate([before[0], after])
-        values = np.zeros((len(ids), len(STATISTICS)), np.int64)
-        values[:len(before[0]), :4] = np.stack(before[1:], axis=1)
-        values[len(before[0]):, 4] = n
-        shares = list(dealt(ids // RANGE, (ids % RANGE).astype(np.uint32), values))
-        return pd.DataFrame({
-            "part": key[0], "file": name, "n": len(keys), "kinds": [kinds] * len(shares),
-            "range": [s[0] for s in shares], "ids": [planes(s[1], 4) for s in shares],
-            "values": [planes(s[2], 8 * len(STATISTICS)) for s in shares]})
+        # The first four statistics are about words before another, the last about words after one.
+        shares = [(r, first, planes(own, 4), planes(values, 8 * width))
+                  for first, width, ids, columns in ((0, 4, before[0], before[1:]), (4, 1, after, (n,)))
+                  for r, own, values in dealt(ids // RANGE, (ids % RANGE).astype(np.uint32), np.stack(columns, axis=1))]
+        return pd.DataFrame(shares, columns=["range", "first", "ids", "values"]).assign(
+            part=key[0], file=name, n=len(keys), kinds=[kinds] * len(shares))
 
     pairs = written(counted(texts, parts, PairKeys(model)).groupBy("part").applyInPandas(
-        store_pairs, "part long, file string, n long, kinds array<long>, range long, ids binary, values binary"),
+        store_pairs, "part long, file string, n long, kinds array<long>, range long, first int, ids binary, values binary"),
         "pair_files")
 
     def store_range(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros((RANGE, len(STATISTICS)), np.int64)
-        for ids, values in zip(rows["ids"], rows["values"], strict=True):
-            np.add.at(total, unplaned([ids], "u4"), unplaned([values], f"V{8 * len(STATISTICS)}").view("i8")
-                      .reshape(-1, len(STATISTICS)))
+        for first, ids, values in zip(rows["first"], rows["ids"], rows["values"], strict=True):
+            own = unplaned([ids], "u4")
+            width = len(values) // (8 * len(own))
+            # A share names each id once.
+            total[own, first:first + width] += unplaned([values], f"V{8 * width}").view("i8").reshape(-1, width)
         followed = total[:, 4]
         return pd.DataFrame({"range": [key[0]], "file": [stored(folder, total)],
                              "kinds": [[int((followed == k).sum()) for k in (1, 2, 3, 4)] + [int((followed > 2).sum())]]})
 
-    ranges = written(pairs.select("range", "ids", "values").groupBy("range").applyInPandas(
+    ranges = written(pairs.select("range", "first", "ids", "values").groupBy("range").applyInPandas(
         store_range, "range long, file string, kinds array<long>"), "range_files").toPandas()
     files = pairs.select("part", "file", "n", "kinds").distinct().toPandas()
     for row in files.itertuples():
