@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 UNIT = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 class Known(dict):

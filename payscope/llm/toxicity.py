@@ -138,17 +138,18 @@ def learn_lexicon(sample: DataFrame, least_share: float = 0.005, least_docs: int
     return Lexicon(term[odds >= least_odds], np.log(odds[odds >= least_odds]))
 
 
-def with_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace the column ``text`` by ``features`` (array<double>)."""
+def with_features(docs: DataFrame, lexicon: Lexicon, keep_text: bool = False) -> DataFrame:
+    """Replace the column ``text`` by ``features`` (array<double>), or add them after it."""
     source = docs.select(*(c for c in docs.columns if c != "text"), "text")
-    schema = source.drop("text").schema.add("features", T.ArrayType(T.DoubleType()))
+    kept = source.schema.fields if keep_text else source.schema.fields[:-1]
+    schema = T.StructType([*kept, T.StructField("features", T.ArrayType(T.DoubleType()))])
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = features(b.column("text"), lexicon)
             bounds = pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [*b.columns[:-1], pa.ListArray.from_arrays(bounds, rows.ravel())], names=schema.names)
+                [*b.columns[:len(kept)], pa.ListArray.from_arrays(bounds, rows.ravel())], names=schema.names)
 
     return source.mapInArrow(measured, schema)
 
@@ -159,11 +160,15 @@ class ToxicityModel:
     trees: object
     calibration: object
 
-    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """Replace the text column by the probability that the text is toxic."""
+    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score",
+              keep_text: bool = False) -> DataFrame:
+        """Replace the text column by the probability that the text is toxic.
+
+        With ``keep_text`` the text stays, as ``text`` before the score.
+        """
         source = docs.withColumnRenamed(text_col, "text")
-        rest = [c for c in source.columns if c != "text"]
-        margins = self._margin(with_features(source, self.lexicon))
+        rest = [c for c in source.columns if c != "text"] + ["text"] * keep_text
+        margins = self._margin(with_features(source, self.lexicon, keep_text))
         if self.calibration is None:
             return margins.select(*rest, F.lit(0.0).alias(score_col))
         return self.calibration.transform(margins).select(*rest, F.col("calibrated").alias(score_col))

@@ -5,12 +5,30 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from payscope.llm.toxicity import Lexicon, ToxicityModel
 
 SCHEMA = "doc_id long, text string"
 #: Made up for these tests.
 FIRST, SECOND, THIRD = (" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue"))
 
 
+def test_toxicity_scoring_carries_each_text_once(spark, monkeypatch):
+    seen = []
+
+    class Model:
+        def score(self, docs, **options):
+            seen.append(docs.schema.simpleString())
+            return ToxicityModel(Lexicon(), None, None).score(docs, **options)
+
+    monkeypatch.setattr(corpus_pipeline.toxicity, "train", lambda *_, **__: Model())
+    monkeypatch.setattr(type(spark.read), "parquet", lambda *_: None)
+    rows = [("kept", FIRST, 1), (None, None, 2)]
+    docs = spark.createDataFrame(rows, "score string, text string, doc_id long")
+    found = corpus_pipeline.drop_toxic(spark, docs, "")
+    assert found.columns == docs.columns and set(map(tuple, found.collect())) == set(rows)
+    assert seen == ["struct<doc:struct<score:string,doc_id:bigint>,text:string>"]
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     docs = [(1, FIRST), (1, FIRST), (None, FIRST), (None, SECOND), (None, SECOND), (2, FIRST + " end"), (2, THIRD),
             (3, None), (3, None)]
