@@ -68,7 +68,8 @@ def with_velocity(df: DataFrame, window_seconds: int = 3600) -> DataFrame:
     The rows themselves go through its window, so they are neither computed
     twice nor joined back. Only attempts in the last window of a period are
     copied, as context for the next one; the copies carry nulls, and columns
-    that no later step uses are not shuffled.
+    that no later step uses are not shuffled. Rows that a join has already dealt
+    by customer stay where they are; others are dealt by customer and period.
     """
     span = window_seconds * 1_000_000
     kept = [c for c in df.columns if c not in ("velocity_1h", "customer_id", "payment_id")]
@@ -77,8 +78,7 @@ def with_velocity(df: DataFrame, window_seconds: int = 3600) -> DataFrame:
     rows = (df.withColumn("_us", epoch_micros(F.col("transaction_timestamp")))
             .select("*", F.explode(copies).alias("_later"))
             .select("customer_id", "payment_id", "_us", "_later", (part + F.col("_later")).alias("_part"),
-                    *[F.when(F.col("_later") == 0, F.col(c)).alias(c) for c in kept])
-            .repartition("customer_id", "_part"))
+                    *[F.when(F.col("_later") == 0, F.col(c)).alias(c) for c in kept]))
     tied = F.row_number().over(Window.partitionBy("customer_id", "_part", "_us").orderBy("payment_id"))
     earlier = F.count(F.lit(1)).over(
         Window.partitionBy("customer_id", "_part").orderBy("_us").rangeBetween(-span, -1))

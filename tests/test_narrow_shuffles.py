@@ -65,6 +65,17 @@ def test_velocity_copies_only_attempts_near_the_end_of_a_period(spark):
     assert_same_rows(got.select(*columns).collect(), payment_velocity(rows).select(*columns).collect())
 
 
+def test_velocity_leaves_payments_where_the_join_to_customers_put_them(spark):
+    rows = frame(spark, "payments", [
+        dict(payment_id=f"P{i:03}", customer_id=f"C{i % 3}", transaction_timestamp=START + dt.timedelta(minutes=i * 11))
+        for i in range(120)])
+    customers = frame(spark, "customers", [dict(customer_id=f"C{i}") for i in range(3)]).select("customer_id", "customer_country")
+    got = with_velocity(rows.join(customers.hint("merge"), "customer_id"))
+    assert "SortMergeJoin" in plan(got) and not re.search(r"hashpartitioning\(customer_id#\d+, _part", plan(got))
+    columns = ["payment_id", "customer_id", "transaction_timestamp", "velocity_1h"]
+    assert_same_rows(got.select(*columns).collect(), payment_velocity(rows).select(*columns).collect())
+
+
 @pytest.mark.parametrize("limit", ["10485760b", "3000b"])
 def test_exported_payments_are_compressed_and_in_order(spark, folder, limit):
     with broadcast_limit(spark, limit):
