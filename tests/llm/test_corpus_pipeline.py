@@ -6,6 +6,7 @@ from collections import Counter
 
 import corpus_pipeline
 from payscope.llm.toxicity import Lexicon, ToxicityModel
+from tests.test_large_tables import broadcast_limit
 
 SCHEMA = "doc_id long, text string"
 #: Made up for these tests.
@@ -43,6 +44,17 @@ def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
     assert Counter(map(tuple, found.collect())) == Counter([(1, SECOND), (None, THIRD), (2, THIRD), (2, THIRD)])
 
 
+def test_texts_are_not_shuffled_to_leave_out_a_few(spark, tmp_path):
+    """The stored keys are small enough to broadcast, whatever was estimated before."""
+    spark.createDataFrame([("a", FIRST)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, FIRST), (2, FIRST), (3, SECOND)], SCHEMA)
+    for stage, kept in ((corpus_pipeline.drop_near_copies, {1, 3}), (corpus_pipeline.drop_contaminated, {3})):
+        with broadcast_limit(spark, "1000b"):
+            found = stage(spark, docs, str(tmp_path))
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+            assert {r.doc_id for r in found.collect()} == kept
+
+
 def test_whole_run_keeps_one_of_each_copy_and_any_column(spark, tmp_path):
     own = [" ".join(f"{word}{i}" for i in range(30)) for word in ("one", "two", "three")]
     texts = [(i, FIRST) for i in range(1, 6)] + [(None, own[0]), (7, f"{own[1]}\n{SECOND}"), (8, f"{own[2]}\n{SECOND}"),
