@@ -16,6 +16,8 @@ from payscope.llm.shared import written
 
 SHINGLE = 8
 BANDS, ROWS = 8, 3
+#: So many neighbouring shingles are hashed in one row.
+STEP = 8
 #: Sketches have so many words of 64 bits (a power of two).
 SKETCH = 64
 #: A band that spans several groups has so many hubs, and is then compared in blocks of about so many lines.
@@ -23,25 +25,37 @@ HUBS, BLOCK = 8, 1000
 
 
 def shingle_hashes(lines: DataFrame) -> DataFrame:
-    """One row (line, size, h) for every shingle of each line; ``size`` is no less than their number.
+    """Rows (line, h0, h1, ...) with the hashes of every shingle of each line, ``STEP`` neighbours to a row.
 
     Positions are exploded and cut from bytes, which stays in generated code; an
     array function would be many times slower. Of a shingle with characters of
-    several bytes, the first ``SHINGLE`` bytes are hashed.
+    several bytes, the first ``SHINGLE`` bytes are hashed. The last shingle fills
+    up the last row, and null stands where no character begins.
     """
     text = F.lower("content")
     last = F.octet_length(text) - F.octet_length(F.substring(text, -SHINGLE, SHINGLE)) + 1
     wide = lines.select("line", text.cast("binary").alias("wide"), last.alias("last"),
                         (F.octet_length(text) == F.char_length(text)).alias("plain"))
-    inside = F.substring("wide", F.col("at"), F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-    return (wide.select("line", "wide", "plain", F.explode(F.sequence(F.lit(1), "last")).alias("at"))
-            .where(F.col("plain") | ~inside)
-            .select("line", F.octet_length("wide").alias("size"),
-                    F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).alias("h")))
+
+    def hashed(i: int) -> Column:
+        at = F.least(F.col("at") + i, "last")
+        inside = F.substring("wide", at, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        return F.when(F.col("plain") | ~inside, F.hash(F.substring("wide", at, F.lit(SHINGLE)))).alias(f"h{i}")
+
+    return (wide.select("line", "wide", "plain", "last", F.explode(F.sequence(F.lit(1), "last", F.lit(STEP))).alias("at"))
+            .select("line", *map(hashed, range(STEP))))
 
 
 def shingle_set(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1))
+    """The different shingles of a line as 64-bit hashes.
+
+    With four bytes for each character, a shingle is found without counting
+    characters. The array of one binds these bytes, so they are made once.
+    """
+    wide = F.array(F.encode(F.lower(line), "UTF-32"))
+    return F.array_distinct(F.transform(wide, lambda w: F.transform(
+        F.sequence(F.lit(0), F.shiftright(F.octet_length(w), 2) - SHINGLE),
+        lambda i: F.xxhash64(F.substring(w, 4 * i + 1, F.lit(4 * SHINGLE)))))[0])
 
 
 def occurrences(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
@@ -62,12 +76,13 @@ def line_bands(lines: DataFrame) -> DataFrame:
     """
     constants = [((i * 0x9E3779B1 + 0x7F4A7C15) & 0xFFFFFFFF) - (1 << 31) for i in range(BANDS * ROWS)]
     least = shingle_hashes(lines).groupBy("line").agg(*(
-        F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(constants)))
-    bands = written(least.select("line", F.explode(F.array(*(
-        F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))).alias("band")),
-        "bands")
-    shared = (bands.groupBy("band").agg(F.min("line").alias("hub"), F.max("line").alias("last"), F.count("*").alias("n"))
-              .where("hub < last").drop("last"))
+        F.min(F.least(*(F.col(f"h{k}").bitwiseXOR(F.lit(c)) for k in range(STEP)))).alias(f"m{i}")
+        for i, c in enumerate(constants)))
+    # Counting and joining bands both use this one shuffle.
+    bands = least.select("line", F.explode(F.array(*(
+        F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))).alias("band")) \
+        .repartition("band")
+    shared = bands.groupBy("band").agg(F.min("line").alias("hub"), F.count("*").alias("n")).where("n > 1")
     return written(bands.join(shared, "band"), "shared_bands")
 
 
@@ -85,11 +100,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
 
 def sketches(texts: DataFrame) -> DataFrame:
     """(line, size, s0, s1, ...): the number of shingles, and for each bit whether an odd number of them falls on it."""
-    h = F.xxhash64("shingle")
-    word = F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(SKETCH - 1)).cast("int").alias("word")
+    word = F.shiftrightunsigned("h", 6).bitwiseAND(F.lit(SKETCH - 1)).cast("int").alias("word")
     # First a row for each word, so that a shingle updates one value and not all of them.
-    words = (texts.repartition("line").select("line", F.explode(shingle_set(F.col("content"))).alias("shingle"))
-             .select("line", word, h.alias("h"))
+    words = (texts.repartition("line").select("line", F.explode(shingle_set(F.col("content"))).alias("h"))
+             .select("line", word, "h")
              .groupBy("line", "word").agg(F.bit_xor(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits"),
                                           F.count("*").alias("n")))
     return words.groupBy("line").agg(F.sum("n").alias("size"), *(
